@@ -62,13 +62,17 @@ def new_keys_only(batch: DataFrame, existing: DataFrame, key: list[str], order:
     return firsts.join(existing.select(*key), key, "left_anti")
 
 
-def insert_ignore(table: AppendOnlyTable, batch: DataFrame, key: list[str], order: list) -> int:
-    """Append the batch's new keys (first row per key); return rows appended.
+def insert_ignore(table: AppendOnlyTable, batch: DataFrame, key: list, order: list) -> int:
+    """Append the batch's new keys (first row per key by ``order``); return rows appended.
 
-    The appended rows are checkpointed first so the count and the write see
-    the same rows and the anti-join is not recomputed after the append.
+    ``key`` holds aliased key expressions evaluated on both sides. The new
+    rows are checkpointed first, so the count and the write see the same
+    rows and the anti-join is never re-evaluated after the append.
     """
-    new = new_keys_only(batch, table.read(), key, order).checkpoint()
+    keyed_batch = batch.select("*", *key)
+    key_names = keyed_batch.columns[len(batch.columns):]
+    existing = table.read().select(*key)
+    new = new_keys_only(keyed_batch, existing, key_names, order).drop(*key_names).checkpoint()
     n = new.count()
     if n:
         table.append(new)
@@ -90,18 +94,27 @@ def update_by_key(
     path: str,
     schema,
     updates: DataFrame,
-    key: list[str],
+    key: list,
     columns: list[str],
     partition_by: list[str],
     staging: str,
+    order: list | None = None,
 ) -> int:
     """Overwrite ``columns`` of rows whose key has an update; never insert.
 
-    Only partitions holding an updated key are read, rewritten to
-    ``staging`` and then swapped in. Returns the number of rows updated.
+    ``key`` holds aliased key expressions evaluated on both sides. Where a
+    key has several updates, the first by ``order`` applies. Only
+    partitions holding an updated key are read, rewritten to ``staging`` and
+    then swapped in. Returns the number of rows updated.
     """
-    target = spark.read.schema(schema).parquet(path)
-    upd = updates.select(*key, *[F.col(c).alias(f"_u_{c}") for c in columns]).withColumn(
+    base = spark.read.schema(schema).parquet(path)
+    target = base.select("*", *key)
+    key_names = target.columns[len(base.columns):]
+    keyed_updates = updates.select("*", *key)
+    if order is not None:
+        keyed_updates = first_per_key(keyed_updates, key_names, order)
+    key = key_names
+    upd = keyed_updates.select(*key, *[F.col(c).alias(f"_u_{c}") for c in columns]).withColumn(
         "_u_hit", F.lit(True)
     )
     touched = target.join(upd.select(*key), key, "left_semi").select(*partition_by).distinct()

@@ -113,7 +113,7 @@ def ingest_nightly(
     rejected.select(
         "file_id", "page_no", "line_no", F.lit(rp.NIGHTLY).alias("layout"), "line",
         c("reject_reason").alias("reason"),
-    ).write.mode("append").parquet(outputs.rejects)
+    ).write.mode("overwrite").parquet(outputs.rejects)
     resolved = resolved_nightly_lines(kept, roster)
     unmatched_players(resolved).write.mode("overwrite").parquet(outputs.unmatched)
 
@@ -231,7 +231,7 @@ def ingest_cumulative(reports: DataFrame, roster: DataFrame, outputs: SnapshotOu
     """
     rows, rejected = snapshot_rows(latest_cumulative_files(reports), roster)
     rows = rows.checkpoint()
-    rejected.write.mode("append").parquet(outputs.rejects)
+    rejected.write.mode("overwrite").parquet(outputs.rejects)
     (
         rows.filter(c("player_id") == -1)
         .groupBy("player_name")
@@ -268,3 +268,20 @@ def title_thru_dates(reports: DataFrame) -> DataFrame:
         "file_id", "feed",
         parse_feed_date(F.regexp_extract(first_line, r"THRU\s+(\S+)", 1)).alias("thru_date"),
     )
+
+
+# ------------------------------------------------------------------ backfill
+
+BACKFILL_COLUMNS = ["file_id", "page_no", "line_no", "phase", "game_date", "team", "opponent",
+                    "player_name", "points_scored"]
+
+
+def backfill_nightly(saved_reports: DataFrame) -> DataFrame:
+    """Parse locally saved nightly reports whose first line is a preamble.
+
+    Exactly the first line (through its newline) is dropped; the rest is read
+    as a nightly report, so rows keep the original pages and line numbers.
+    """
+    stripped = saved_reports.withColumn("content", rp.drop_first_line("content"))
+    kept, _ = rp.split_parsed(rp.parsed_nightly(stripped, keep=("file_id",)))
+    return kept.select(*BACKFILL_COLUMNS)
