@@ -13,34 +13,38 @@ UNMATCHED_PLAYER = -1
 DOUBLE_DIGIT_STATS = ["assists", "blocks", "points_scored", "total_rebounds", "steals"]
 
 
-def line_key_columns() -> list[Column]:
-    """Columns identifying one player-game line.
+# SQL text of the columns identifying one player-game line: (game_date,
+# player_id), plus team and player name when the player is unmatched
+# (player_id -1), so unmatched players of one date stay apart.
+LINE_KEY_SQL = [
+    "game_date AS k_date",
+    "player_id AS k_player",
+    f"CASE WHEN player_id = {UNMATCHED_PLAYER} THEN team ELSE '' END AS k_team",
+    f"CASE WHEN player_id = {UNMATCHED_PLAYER} THEN player_name ELSE '' END AS k_name",
+]
+LINE_KEY = ["k_date", "k_player", "k_team", "k_name"]
 
-    (game_date, player_id), plus team and player name when the player is
-    unmatched (player_id -1), so unmatched players of one date stay apart.
-    """
-    unmatched = F.col("player_id") == UNMATCHED_PLAYER
-    return [
-        F.col("game_date").alias("k_date"),
-        F.col("player_id").alias("k_player"),
-        F.when(unmatched, F.col("team")).otherwise(F.lit("")).alias("k_team"),
-        F.when(unmatched, F.col("player_name")).otherwise(F.lit("")).alias("k_name"),
-    ]
 
+def line_key_columns() -> list[Column]:
+    """The line-key columns as Column objects."""
+    return [F.expr(e) for e in LINE_KEY_SQL]
 
-LINE_KEY = ["k_date", "k_player", "k_team", "k_name"]
+
+# SQL text of the player-game id: yyyyMMdd of the game date followed by the
+# player id, with ':team:name' appended for unmatched players.
+PLAYER_GAME_ID_SQL = (
+    "concat(date_format(game_date, 'yyyyMMdd'), CAST(player_id AS STRING),"
+    f" CASE WHEN player_id = {UNMATCHED_PLAYER} THEN concat(':', team, ':', player_name)"
+    " ELSE '' END)"
+)
 
 
-def player_game_id(date="game_date", player_id="player_id", team="team", name="player_name") -> Column:
+def player_game_id() -> Column:
     """``yyyyMMdd`` of the game date followed by the player id.
 
     Unmatched players get ``:team:name`` appended so their lines stay apart.
     """
-    base = F.concat(F.date_format(col(date), "yyyyMMdd"), col(player_id).cast("string"))
-    return F.when(
-        col(player_id) == UNMATCHED_PLAYER,
-        F.concat(base, F.lit(":"), col(team), F.lit(":"), col(name)),
-    ).otherwise(base)
+    return F.expr(PLAYER_GAME_ID_SQL)
 
 
 def pct(made, att) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.numeric import sum0
 from courtside.operators.lines import short_stat_lines
 
 # Team totals, in output order.
@@ -22,7 +21,7 @@ def team_game_totals(lines: DataFrame) -> DataFrame:
     """Sums per (game_date, team, opponent, phase) over player lines."""
     short = short_stat_lines(lines)
     return short.groupBy("game_date", "team", "opponent", "phase").agg(
-        *[sum0(c).alias(c) for c in TOTALS]
+        *[F.expr(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}") for c in TOTALS]
     )
 
 
@@ -30,8 +29,8 @@ def opponent_game_totals(team_totals: DataFrame) -> DataFrame:
     """Sums per (game_date, team), rolled up from the team-game totals."""
     return (
         team_totals.groupBy("game_date", "team")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in TOTALS])
-        .withColumn("trb", F.col("orb") + F.col("drb"))
+        .agg(*[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}") for c in TOTALS])
+        .selectExpr("*", "orb + drb AS trb")
     )
 
 
@@ -41,14 +40,10 @@ def team_opponent_pairing(team_totals: DataFrame) -> DataFrame:
     A team-game whose opponent has no lines that date drops out.
     """
     opp = opponent_game_totals(team_totals)
-    t = team_totals.select(
-        "game_date", "team", "opponent", "phase", *[F.col(c).alias(f"t_{c}") for c in TOTALS]
-    )
-    o = opp.select(
-        F.col("game_date").alias("o_date"),
-        F.col("team").alias("o_team"),
-        *[F.col(c).alias(f"o_{c}") for c in TOTALS],
+    t = team_totals.selectExpr(
+        "game_date", "team", "opponent", "phase", *[f"{c} AS t_{c}" for c in TOTALS]
     )
+    o = opp.selectExpr("game_date AS o_date", "team AS o_team", *[f"{c} AS o_{c}" for c in TOTALS])
     paired = t.join(
         o, (t["game_date"] == o["o_date"]) & (t["opponent"] == o["o_team"]), "inner"
     )

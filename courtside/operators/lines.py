@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.boxscore import LINE_KEY, line_key_columns, player_game_id
+from courtside.functions.boxscore import LINE_KEY, LINE_KEY_SQL, PLAYER_GAME_ID_SQL, player_game_id
 
 # Short stat names used by every metric, with their box-score sources.
 SHORT_STATS = {
@@ -35,7 +35,8 @@ def first_per_key(df: DataFrame, key: list, order: list) -> DataFrame:
     per task, not one per copy.
     """
     w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    ranked = df.select("*", F.row_number().over(w).alias("_rn"))
+    return ranked.filter(F.col("_rn") == 1).drop("_rn")
 
 
 def player_lines(box: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def player_lines(box: DataFrame) -> DataFrame:
     unmatched players (player_id -1), so the unmatched hot key is split by
     name and never forms one giant group.
     """
-    keyed = box.select("*", *line_key_columns())
+    keyed = box.selectExpr("*", *LINE_KEY_SQL)
     return first_per_key(keyed, LINE_KEY, [F.col("line_id").asc()]).drop(*LINE_KEY)
 
 
@@ -55,23 +56,23 @@ def with_player_game_id(df: DataFrame) -> DataFrame:
 
 def short_stat_lines(lines: DataFrame) -> DataFrame:
     """Lines with short stat names, ``made = fg + fg3`` and ``att = fga + fg3a``."""
-    return lines.select(
-        player_game_id().alias("id"),
+    return lines.selectExpr(
+        f"{PLAYER_GAME_ID_SQL} AS id",
         "game_date", "team", "opponent", "phase", "season", "position", "player_name",
         "player_id",
-        *[F.col(src).alias(short) for short, src in SHORT_STATS.items()],
-        (F.col("field_goals") + F.col("three_point_field_goals")).alias("made"),
-        (F.col("field_goal_attempts") + F.col("three_point_field_goal_attempts")).alias("att"),
+        *[f"{src} AS {short}" for short, src in SHORT_STATS.items()],
+        "field_goals + three_point_field_goals AS made",
+        "field_goal_attempts + three_point_field_goal_attempts AS att",
     )
 
 
 def player_game_totals(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        player_game_id().alias("id"),
+    return lines.selectExpr(
+        f"{PLAYER_GAME_ID_SQL} AS id",
         "game_date",
         "team",
         "player_name",
-        (F.col("field_goals") + F.col("three_point_field_goals")).alias("player_fg"),
-        (F.col("field_goal_attempts") + F.col("three_point_field_goal_attempts")).alias("player_fga"),
-        (F.col("offensive_rebounds") + F.col("defensive_rebounds")).alias("player_trb"),
+        "field_goals + three_point_field_goals AS player_fg",
+        "field_goal_attempts + three_point_field_goal_attempts AS player_fga",
+        "offensive_rebounds + defensive_rebounds AS player_trb",
     )

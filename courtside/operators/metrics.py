@@ -2,8 +2,11 @@
 
 Team terms are added to the team-game pairing (one row per team-game) before
 it is joined to player lines, so the per-line work is only the player
-terms. Each layer references earlier terms by name; Catalyst collapses the
-layers without duplicating shared subexpressions.
+terms. Each term is Spark SQL text and each family of terms is one
+``selectExpr`` in dependency order, later terms naming earlier ones
+(lateral column aliases): Spark analyzes a family once and computes every
+shared subexpression once. Literals are doubles (``0.4D``) so arithmetic
+stays in DOUBLE; ``try_divide`` gives NULL on a zero divisor.
 
 Two variants exist. ``reference`` reproduces the stored arithmetic,
 including its slips: defensive possessions without brackets around
@@ -19,186 +22,173 @@ opponent's. Every division yields NULL on a zero divisor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from courtside.functions.numeric import div, nz, r2, sq
 
 REFERENCE = "reference"
 STANDARD = "standard"
 VARIANTS = (REFERENCE, STANDARD)
 
-c = F.col
-
-
 def _check(variant: str) -> None:
     if variant not in VARIANTS:
         raise ValueError(f"variant must be one of {VARIANTS}, got {variant!r}")
 
 
+def with_terms(df: DataFrame, terms: list[tuple[str, str]]) -> DataFrame:
+    """Append named SQL terms in one projection; a term may name earlier ones."""
+    return df.selectExpr("*", *[f"{expr} AS {name}" for name, expr in terms])
+
+
+def _r2(x: str) -> str:
+    """Two decimals, halves to even."""
+    return f"rint(({x}) * 100D) / 100D"
+
+
 # ------------------------------------------------------------------ team terms
 
-def with_possessions(pairs: DataFrame) -> DataFrame:
+def possession_terms() -> list[tuple[str, str]]:
     """team_poss and opp_poss estimates and their mean, game_poss."""
-    layer = pairs.withColumns({
-        "team_poss": c("t_att") + 0.4 * c("t_fta")
-        - 1.07 * div(c("t_orb"), c("t_orb") + c("o_drb")) * (c("t_att") - c("t_made")) + c("t_tov"),
-        "opp_poss": c("o_att") + 0.4 * c("o_fta")
-        - 1.07 * div(c("o_orb"), c("o_orb") + c("t_drb")) * (c("o_att") - c("o_made")) + c("o_tov"),
-    })
-    return layer.withColumn("game_poss", 0.5 * (c("team_poss") + c("opp_poss")))
+    return [
+        ("team_poss", "t_att + 0.4D * t_fta"
+         " - 1.07D * try_divide(t_orb, t_orb + o_drb) * (t_att - t_made) + t_tov"),
+        ("opp_poss", "o_att + 0.4D * o_fta"
+         " - 1.07D * try_divide(o_orb, o_orb + t_drb) * (o_att - o_made) + o_tov"),
+        ("game_poss", "0.5D * (team_poss + opp_poss)"),
+    ]
 
 
-def with_defensive_team_terms(pairs: DataFrame, variant: str = REFERENCE) -> DataFrame:
+def defensive_team_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
     """dor_pct, dfg_pct, fmwt, def_poss, team_def_rating and d_pts_per_scposs.
 
-    Needs ``game_poss`` for the standard variant. ``tdr`` keeps the unrounded
-    team rating that the player rating builds on.
+    The standard variant needs ``game_poss``. ``tdr`` keeps the unrounded
+    team rating that the player rating builds on. The reference defensive
+    possessions lack the brackets around ``t_att - t_made``.
     """
     _check(variant)
-    ref_def_poss = (
-        c("t_att") + 0.4 * c("t_fta") - 1.07 * div(c("t_orb"), c("t_orb") + c("o_drb")) * c("t_att")
-        - c("t_made") + c("t_tov")
+    def_poss = (
+        "t_att + 0.4D * t_fta - 1.07D * try_divide(t_orb, t_orb + o_drb) * t_att - t_made + t_tov"
+        if variant == REFERENCE else "game_poss"
     )
-    layer1 = pairs.withColumns({
-        "dor_pct": div(c("o_orb"), c("o_orb") + c("t_drb")),
-        "dfg_pct": div(c("o_made"), c("o_att")),
-        "def_poss": ref_def_poss if variant == REFERENCE else c("game_poss"),
-        "o_ft_miss_sq": sq(1 - div(c("o_ft"), c("o_fta"))),
-    })
-    layer2 = layer1.withColumns({
-        "fmwt": div(
-            c("dfg_pct") * (1 - c("dor_pct")),
-            c("dfg_pct") * (1 - c("dor_pct")) + (1 - c("dfg_pct")) * c("dor_pct"),
-        ),
-        "tdr": 100 * div(c("o_pts"), c("def_poss")),
-        "d_pts_per_scposs": div(
-            c("o_pts"), c("o_made") + (1 - c("o_ft_miss_sq")) * c("o_fta") * 0.4
-        ),
-    })
-    return layer2.withColumn("team_def_rating", r2(c("tdr")))
-
-
-def with_offensive_team_terms(pairs: DataFrame) -> DataFrame:
+    return [
+        ("dor_pct", "try_divide(o_orb, o_orb + t_drb)"),
+        ("dfg_pct", "try_divide(o_made, o_att)"),
+        ("def_poss", def_poss),
+        ("o_ft_miss_sq", "power(1D - try_divide(o_ft, o_fta), 2)"),
+        ("fmwt", "try_divide(dfg_pct * (1D - dor_pct),"
+                 " dfg_pct * (1D - dor_pct) + (1D - dfg_pct) * dor_pct)"),
+        ("tdr", "100D * try_divide(o_pts, def_poss)"),
+        ("d_pts_per_scposs", "try_divide(o_pts, o_made + (1D - o_ft_miss_sq) * o_fta * 0.4D)"),
+        ("team_def_rating", _r2("tdr")),
+    ]
+
+
+def offensive_team_terms() -> list[tuple[str, str]]:
     """team_scposs, team_orb_pct, team_play_pct and orb_weight."""
-    layer1 = pairs.withColumns({
-        "team_scposs": c("t_made") + (1 - sq(1 - div(c("t_ft"), c("t_fta")))) * c("t_fta") * 0.4,
-        "team_orb_pct": div(c("t_orb"), c("t_orb") + c("o_drb")),
-    })
-    layer2 = layer1.withColumn(
-        "team_play_pct", div(c("team_scposs"), c("t_att") + 0.4 * c("t_fta") + c("t_tov"))
-    )
-    miss_side = (1 - c("team_orb_pct")) * c("team_play_pct")
-    return layer2.withColumn(
-        "orb_weight",
-        div(miss_side, miss_side + c("team_orb_pct") * (1 - c("team_play_pct"))),
-    )
+    return [
+        ("team_scposs", "t_made + (1D - power(1D - try_divide(t_ft, t_fta), 2)) * t_fta * 0.4D"),
+        ("team_orb_pct", "try_divide(t_orb, t_orb + o_drb)"),
+        ("team_play_pct", "try_divide(team_scposs, t_att + 0.4D * t_fta + t_tov)"),
+        ("orb_weight", "try_divide((1D - team_orb_pct) * team_play_pct,"
+                       " (1D - team_orb_pct) * team_play_pct + team_orb_pct * (1D - team_play_pct))"),
+    ]
+
+
+def with_possessions(pairs: DataFrame) -> DataFrame:
+    return with_terms(pairs, possession_terms())
 
 
 def with_team_terms(pairs: DataFrame, variant: str = REFERENCE) -> DataFrame:
-    return with_offensive_team_terms(
-        with_defensive_team_terms(with_possessions(pairs), variant)
+    """Every team term on the team-game pairing, in one projection."""
+    return with_terms(
+        pairs, possession_terms() + defensive_team_terms(variant) + offensive_team_terms()
     )
 
 
 # ---------------------------------------------------------------- line terms
 
-def game_score_expr():
-    return r2(
-        c("pts") + 0.4 * c("made") - 0.7 * c("att") - 0.4 * (c("fta") - c("ft"))
-        + 0.7 * c("orb") + 0.3 * c("drb") + c("stl") + 0.7 * c("ast") + 0.7 * c("blk")
-        - 0.4 * c("pf") - c("tov")
-    )
+GAME_SCORE = _r2(
+    "pts + 0.4D * made - 0.7D * att - 0.4D * (fta - ft) + 0.7D * orb + 0.3D * drb + stl"
+    " + 0.7D * ast + 0.7D * blk - 0.4D * pf - tov"
+)
 
 
-def eff_fg_pct_expr(variant: str = REFERENCE):
+def eff_fg_pct_expr(variant: str = REFERENCE) -> str:
     """Threes weighted 1.5; 0 without attempts. The reference numerator uses
     two-point makes, the standard one all makes."""
     _check(variant)
-    makes = c("fg") if variant == REFERENCE else c("made")
-    return F.coalesce(r2(div(makes + 0.5 * c("fg3"), c("att"))), F.lit(0.0))
+    makes = "fg" if variant == REFERENCE else "made"
+    return f"coalesce({_r2(f'try_divide({makes} + 0.5D * fg3, att)')}, 0D)"
 
 
-def with_line_terms(lines: DataFrame, variant: str = REFERENCE) -> DataFrame:
+def line_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
     """game_score and eff_fg_pct: they need only the line's own stats."""
-    return lines.withColumns({
-        "game_score": game_score_expr(),
-        "eff_fg_pct": eff_fg_pct_expr(variant),
-    })
+    return [("game_score", GAME_SCORE), ("eff_fg_pct", eff_fg_pct_expr(variant))]
 
 
-# -------------------------------------------------------------- player terms
+def with_line_terms(lines: DataFrame, variant: str = REFERENCE) -> DataFrame:
+    return with_terms(lines, line_terms(variant))
 
-def with_defensive_player_terms(ctx: DataFrame, variant: str = REFERENCE) -> DataFrame:
-    """stops1, stops2, stops, stop_pct and def_rating per line."""
-    _check(variant)
-    layer1 = ctx.withColumns({
-        "stops1": c("stl") + c("blk") * c("fmwt") * (1 - 1.07 * c("dor_pct"))
-        + c("drb") * (1 - c("fmwt")),
-        "stops2": (
-            div(c("o_att") - c("o_made") - c("t_blk"), c("t_mp")) * c("fmwt") * (1 - 1.07 * c("dor_pct"))
-            + div(c("o_tov") - c("t_stl"), c("t_mp"))
-        ) * c("mp")
-        + div(c("pf"), c("t_pf")) * 0.4 * c("o_fta") * c("o_ft_miss_sq"),
-    })
-    layer2 = layer1.withColumn("stops", c("stops1") + c("stops2"))
-    minutes = c("t_mp") if variant == REFERENCE else c("mp")
-    layer3 = layer2.withColumn("stop_pct", div(c("stops") * c("o_mp"), c("def_poss") * minutes))
-    return layer3.withColumn(
-        "def_rating",
-        c("tdr") + 0.2 * (100 * c("d_pts_per_scposs") * (1 - c("stop_pct")) - c("tdr")),
-    )
 
+# -------------------------------------------------------------- player terms
+
+def defensive_player_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
+    """stops1, stops2, stops, stop_pct and def_rating per line.
 
-def with_offensive_player_terms(ctx: DataFrame, variant: str = REFERENCE) -> DataFrame:
-    """Usage, scoring and total possessions, points produced, offensive rating."""
+    The reference stop rate divides by team minutes, the standard one by
+    the player's own.
+    """
     _check(variant)
-    layer1 = ctx.withColumns({
-        "usage_rate": r2(div(
-            100 * (c("att") + 0.44 * c("fta") + c("tov")) * (c("t_mp") / 5.0),
-            c("mp") * (c("t_att") + 0.44 * c("t_fta") + c("t_tov")),
-        )),
-        "floor_share": div(c("mp"), c("t_mp") / 5.0),
-        "mate_eff": div((c("t_pts") - c("t_ft")) - (c("pts") - c("ft")), 2 * (c("t_att") - c("att"))),
-        "ft_miss_sq": sq(1 - div(nz("ft"), c("fta"))),
-    })
-    layer2 = layer1.withColumn(
-        "qast",
-        c("floor_share") * 1.14 * div(c("t_ast") - c("ast"), c("t_made"))
-        + div(
-            div(c("t_ast") * c("mp") * 5, c("t_mp")) - c("ast"),
-            div(c("t_made") * c("mp") * 5, c("t_mp")) - c("made"),
-        ) * (1 - c("floor_share")),
-    )
-    if variant == REFERENCE:
-        ftx = F.coalesce(c("ft_miss_sq") * 0.4 * c("fta"), F.lit(0.0))
-    else:
-        ftx = F.when(
-            c("fta") > 0, sq(1 - div(c("ft"), c("fta"))) * 0.4 * c("fta")
-        ).otherwise(F.lit(0.0))
-    layer3 = layer2.withColumns({
-        "self_share": 1 - 0.5 * div(nz(c("pts") - c("ft")), 2 * c("att")) * c("qast"),
-        "ast_part": 0.5 * c("mate_eff") * c("ast"),
-        "ft_part": F.coalesce((1 - c("ft_miss_sq")) * 0.4 * c("fta"), F.lit(0.0)),
-        "orb_part": c("orb") * c("orb_weight") * c("team_play_pct"),
-        "orb_keep": 1 - div(c("t_orb"), c("team_scposs")) * c("orb_weight") * c("team_play_pct"),
-        "fgx_poss": (c("att") - c("made")) * (1 - 1.07 * c("team_orb_pct")),
-        "ftx_poss": ftx,
-    })
-    layer4 = layer3.withColumns({
-        "fg_part": F.coalesce(c("made") * c("self_share"), F.lit(0.0)),
-        "pprod_fg": F.coalesce(2 * (c("made") + 0.5 * c("fg3")) * c("self_share"), F.lit(0.0)),
-        "pprod_ast": div(
-            c("t_made") - c("made") + 0.5 * (c("t_fg3") - c("fg3")), c("t_made") - c("made")
-        ) * c("mate_eff") * c("ast"),
-        "pprod_orb": div(c("orb_part") * c("t_pts"), c("team_scposs")),
-    })
-    layer5 = layer4.withColumns({
-        "sc_poss": (c("fg_part") + c("ast_part") + c("ft_part")) * c("orb_keep") + c("orb_part"),
-        "pprod": (c("pprod_fg") + c("pprod_ast") + c("ft")) * c("orb_keep") + c("pprod_orb"),
-    })
-    layer6 = layer5.withColumn(
-        "tot_poss", c("sc_poss") + c("fgx_poss") + c("ftx_poss") + c("tov")
+    minutes = "t_mp" if variant == REFERENCE else "mp"
+    return [
+        ("stops1", "stl + blk * fmwt * (1D - 1.07D * dor_pct) + drb * (1D - fmwt)"),
+        ("stops2", "(try_divide(o_att - o_made - t_blk, t_mp) * fmwt * (1D - 1.07D * dor_pct)"
+                   " + try_divide(o_tov - t_stl, t_mp)) * mp"
+                   " + try_divide(pf, t_pf) * 0.4D * o_fta * o_ft_miss_sq"),
+        ("stops", "stops1 + stops2"),
+        ("stop_pct", f"try_divide(stops * o_mp, def_poss * {minutes})"),
+        ("def_rating", "tdr + 0.2D * (100D * d_pts_per_scposs * (1D - stop_pct) - tdr)"),
+    ]
+
+
+def offensive_player_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
+    """Usage, scoring and total possessions, points produced, offensive rating.
+
+    The reference charges no missed-free-throw possessions on an 0-for-n
+    line; the standard variant does.
+    """
+    _check(variant)
+    ftx = (
+        "coalesce(ft_miss_sq * 0.4D * fta, 0D)" if variant == REFERENCE
+        else "CASE WHEN fta > 0 THEN power(1D - try_divide(ft, fta), 2) * 0.4D * fta ELSE 0D END"
     )
-    return layer6.withColumn(
-        "off_rating", r2(F.coalesce(100 * div(c("pprod"), c("tot_poss")), F.lit(0.0)))
+    return [
+        ("usage_rate", _r2("try_divide(100D * (att + 0.44D * fta + tov) * (t_mp / 5D),"
+                           " mp * (t_att + 0.44D * t_fta + t_tov))")),
+        ("floor_share", "try_divide(mp, t_mp / 5D)"),
+        ("mate_eff", "try_divide((t_pts - t_ft) - (pts - ft), 2 * (t_att - att))"),
+        ("ft_miss_sq", "power(1D - try_divide(nullif(ft, 0), fta), 2)"),
+        ("qast", "floor_share * 1.14D * try_divide(t_ast - ast, t_made)"
+                 " + try_divide(try_divide(t_ast * mp * 5, t_mp) - ast,"
+                 " try_divide(t_made * mp * 5, t_mp) - made) * (1D - floor_share)"),
+        ("self_share", "1D - 0.5D * try_divide(nullif(pts - ft, 0), 2 * att) * qast"),
+        ("ast_part", "0.5D * mate_eff * ast"),
+        ("ft_part", "coalesce((1D - ft_miss_sq) * 0.4D * fta, 0D)"),
+        ("orb_part", "orb * orb_weight * team_play_pct"),
+        ("orb_keep", "1D - try_divide(t_orb, team_scposs) * orb_weight * team_play_pct"),
+        ("fgx_poss", "(att - made) * (1D - 1.07D * team_orb_pct)"),
+        ("ftx_poss", ftx),
+        ("fg_part", "coalesce(made * self_share, 0D)"),
+        ("pprod_fg", "coalesce(2D * (made + 0.5D * fg3) * self_share, 0D)"),
+        ("pprod_ast", "try_divide(t_made - made + 0.5D * (t_fg3 - fg3), t_made - made)"
+                      " * mate_eff * ast"),
+        ("pprod_orb", "try_divide(orb_part * t_pts, team_scposs)"),
+        ("sc_poss", "(fg_part + ast_part + ft_part) * orb_keep + orb_part"),
+        ("pprod", "(pprod_fg + pprod_ast + ft) * orb_keep + pprod_orb"),
+        ("tot_poss", "sc_poss + fgx_poss + ftx_poss + tov"),
+        ("off_rating", _r2("coalesce(100D * try_divide(pprod, tot_poss), 0D)")),
+    ]
+
+
+def with_player_terms(ctx: DataFrame, variant: str = REFERENCE) -> DataFrame:
+    """Every line and player term on the game context, in one projection."""
+    return with_terms(
+        ctx, line_terms(variant) + defensive_player_terms(variant) + offensive_player_terms(variant)
     )

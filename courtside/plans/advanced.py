@@ -38,10 +38,7 @@ class GameFrames:
         return games.player_game_context(self.lines, self.team_terms(variant))
 
     def player_metrics(self, variant: str = metrics.REFERENCE) -> DataFrame:
-        ctx = self.context(variant)
-        ctx = metrics.with_line_terms(ctx, variant)
-        ctx = metrics.with_defensive_player_terms(ctx, variant)
-        return metrics.with_offensive_player_terms(ctx, variant)
+        return metrics.with_player_terms(self.context(variant), variant)
 
 
 def advanced_player_stats(box: DataFrame, variant: str = metrics.REFERENCE) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
-from courtside.functions.dates import parse_feed_date
+from courtside.functions.dates import FEED_DATE_FORMAT
 from courtside.sources.tables import read_table
 
 PAGE_SEPARATOR = "\n\n\n\n"
@@ -114,34 +114,36 @@ def report_lines(reports: DataFrame, keep=("file_id", "report_kind")) -> DataFra
 
 # ---------------------------------------------------------------- fixed width
 
-_FIELD_TRIM = " \t\r"
+# Characters trimmed from both ends of a field.
+_FIELD_TRIM = " \\t\\r"
 
 
-def raw_fields(layout, line: str = "line") -> list[tuple[str, str, Column]]:
-    """(name, kind, trimmed text or NULL) per layout field."""
+def _raw_sql(layout, line: str) -> list[str]:
+    """SQL text cutting each field: trimmed text, NULL when empty."""
     out = []
     start = 1
-    for name, width, kind in layout:
-        text = F.trim(F.substring(F.col(line), start, width), F.lit(_FIELD_TRIM))
-        out.append((name, kind, F.nullif(text, F.lit(""))))
+    for name, width, _ in layout:
+        out.append(
+            f"nullif(trim(BOTH '{_FIELD_TRIM}' FROM substring({line}, {start}, {width})), '') AS _r_{name}"
+        )
         start += width
     return out
 
 
-def typed_value(kind: str, raw: Column) -> Column:
+def _typed_sql(kind: str, raw: str) -> str:
     if kind == "date":
-        return parse_feed_date(raw)
+        return f"try_to_date({raw}, '{FEED_DATE_FORMAT}')"
     if kind == "int":
-        return raw.try_cast("int")
+        return f"try_cast({raw} AS INT)"
     if kind == "double":
-        return raw.try_cast("double")
+        return f"try_cast({raw} AS DOUBLE)"
     return raw
 
 
 def conform_fields(lines: DataFrame, layout, keep, line: str = "line") -> DataFrame:
     """Cut and type every field; unparseable values become NULL (no rejects)."""
-    fields = raw_fields(layout, line)
-    return lines.select(*keep, *[typed_value(k, r).alias(n) for n, k, r in fields])
+    raw = lines.selectExpr(*keep, *_raw_sql(layout, line))
+    return raw.selectExpr(*keep, *[f"{_typed_sql(k, f'_r_{n}')} AS {n}" for n, _, k in layout])
 
 
 def parse_fixed_width(
@@ -154,25 +156,25 @@ def parse_fixed_width(
     M/D/YYYY date; nightly layout only) and ``bad_number`` (a non-empty
     numeric field that does not parse).
     """
-    fields = raw_fields(layout, line)
-    raws = {n: r for n, _, r in fields}
-    typed = {n: typed_value(k, r) for n, k, r in fields}
+    keep = list(keep)
     width = schemas.layout_width(layout)
-    numeric = [n for n, k, _ in fields if k in ("int", "double")]
-    bad_number = F.lit(False)
-    for n in numeric:
-        bad_number = bad_number | (raws[n].isNotNull() & typed[n].isNull())
-    name = raws[name_field]
-    reason = F.when(F.char_length(F.col(line)) > width, F.lit("too_long")).when(
-        name.isNull() | (F.instr(name, ",") == 0), F.lit("no_comma")
-    )
+    raw = lines.selectExpr(*keep, line, *_raw_sql(layout, line))
+    typed = [f"{_typed_sql(k, f'_r_{n}')} AS {n}" for n, _, k in layout]
+    bad_number = " OR ".join(
+        f"(_r_{n} IS NOT NULL AND {n} IS NULL)" for n, _, k in layout if k in ("int", "double")
+    ) or "FALSE"
+    name = f"_r_{name_field}"
+    reason = [
+        f"CASE WHEN char_length({line}) > {width} THEN 'too_long'",
+        f" WHEN {name} IS NULL OR instr({name}, ',') = 0 THEN 'no_comma'",
+    ]
     if check_date:
-        date_fields = [n for n, k, _ in fields if k == "date"]
-        for n in date_fields:
-            reason = reason.when(typed[n].isNull(), F.lit("bad_date"))
-    reason = reason.when(bad_number, F.lit("bad_number"))
-    return lines.select(
-        *keep, F.col(line), *[typed[n].alias(n) for n, _, _ in fields], reason.alias("reject_reason")
+        for n, _, k in layout:
+            if k == "date":
+                reason.append(f" WHEN {n} IS NULL THEN 'bad_date'")
+    reason.append(f" WHEN {bad_number} THEN 'bad_number' END")
+    return raw.selectExpr(*keep, line, *[f"_r_{n}" for n, _, _ in layout], *typed).selectExpr(
+        *keep, line, *[n for n, _, _ in layout], "".join(reason) + " AS reject_reason"
     )
 
 
