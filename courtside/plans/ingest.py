@@ -238,7 +238,7 @@ def ingest_cumulative(reports: DataFrame, roster: DataFrame, outputs: SnapshotOu
         .agg(F.count(F.lit(1)).alias("n_lines"))
         .write.mode("overwrite").parquet(outputs.unmatched)
     )
-    tables.replace_partitions(rows, outputs.snapshots, ["feed"])
+    tables.replace_partitions(rows, outputs.snapshots, ["feed"], spread=["team"])
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -258,7 +258,7 @@ def write_advanced_stats(box: DataFrame, path: str, variant: str = "reference",
     if dates is not None:
         box = box.join(broadcast_if_bounded(dates.select("game_date").distinct()), "game_date", "left_semi")
     stats = advanced_player_stats(box, variant)
-    tables.replace_partitions(stats, path, ["game_date"])
+    tables.replace_partitions(stats, path, ["game_date"], spread=["team"])
 
 
 def title_thru_dates(reports: DataFrame) -> DataFrame:

@@ -238,7 +238,7 @@ def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
     for k in range(1, n_rounds + 1):
         files = reports.join(rounds.filter(c("round") == k).select("file_id"), "file_id", "left_semi")
         rows, _ = ingest.snapshot_rows(files, roster)
-        tables.replace_partitions(rows, path, ["feed"])
+        tables.replace_partitions(rows, path, ["feed"], spread=["team"])
     snaps = ingest.read_snapshots(spark, path)
     return snaps.groupBy("feed", "phase").agg(
         F.max("file_id").alias("file_id"), F.count(F.lit(1)).alias("n_rows")
