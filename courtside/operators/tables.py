@@ -79,17 +79,16 @@ def insert_ignore(table: AppendOnlyTable, batch: DataFrame, key: list, order: li
     return n
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: list[str],
-                       spread: list[str] = ()) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``rows``; others stay untouched.
 
-    Rows are range-partitioned on the partition columns (then ``spread``)
-    first, so each output partition is written by one or a few tasks instead
-    of every task leaving a small file in every partition; a very large
-    partition value still spreads over several tasks by ``spread``.
+    The rebalance hint clusters rows by the partition columns, so each output
+    partition is written by one or a few tasks instead of every task leaving
+    a small file in every partition; adaptive execution splits a partition
+    value that is too large and merges small ones.
     """
     (
-        rows.repartitionByRange(*partition_by, *spread)
+        rows.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -135,7 +134,10 @@ def update_by_key(
         ],
         F.coalesce(F.col("_u_hit"), F.lit(False)).alias("_u_hit"),
     )
-    merged.repartitionByRange(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    (
+        merged.hint("rebalance", *partition_by)
+        .write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    )
     staged = spark.read.parquet(staging)
     n = staged.filter(F.col("_u_hit")).count()
     replace_partitions(
