@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtside.functions.numeric import col, div, r2
+from courtside.functions.numeric import div, r2
 
 UNMATCHED_PLAYER = -1
 

@@ -25,17 +25,6 @@ def r2(x) -> Column:
     return F.rint(col(x) * F.lit(100.0)) / F.lit(100.0)
 
 
-def nz(c) -> Column:
-    """NULL when the value is zero (SQL's ``NULLIF(c, 0)``)."""
-    c = col(c)
-    return F.when(c != 0, c)
-
-
-def sq(x) -> Column:
-    """Square as a double."""
-    return F.pow(col(x), F.lit(2.0))
-
-
 def sum0(c) -> Column:
     """Sum that skips NULLs and gives 0 when every value is NULL."""
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast("bigint")

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import boxscore as bx
-from courtside.functions.numeric import r2, div
-from courtside.operators import games, metrics
+from courtside.functions.names import split_player_name as split_name
+from courtside.functions.numeric import div, r2, sum0
+from courtside.operators import games, metrics, quality, seasons
 from courtside.operators.lines import player_game_totals as _player_game_totals
 from courtside.operators.lines import player_lines
-from courtside.plans.advanced import GameFrames, advanced_player_stats as _advanced
+from courtside.plans.advanced import ADVANCED_COLUMNS, GameFrames
+from courtside.plans.ingest import write_advanced_stats
 from courtside.sources.tables import read_table
+from courtside.workspace import new_run_dir
 
 T_COLS = [f"t_{x}" for x in games.TOTALS]
 O_COLS = [f"o_{x}" for x in games.TOTALS]
@@ -66,8 +69,6 @@ def team_possessions(spark: SparkSession, root: str) -> DataFrame:
     lines = player_lines(_box(spark, root))
     short = games.short_stat_lines(lines)
     sums = ["made", "att", "fta", "orb", "drb", "tov"]
-    from courtside.functions.numeric import sum0
-
     team = short.groupBy("game_date", "team", "opponent").agg(*[sum0(s).alias(s) for s in sums])
     opp = team.groupBy("game_date", "team").agg(*[F.sum(s).cast("bigint").alias(s) for s in sums])
     t = team.select("game_date", "team", "opponent", *[F.col(s).alias(f"t_{s}") for s in sums])
@@ -210,9 +211,7 @@ def player_game_id(spark: SparkSession, root: str) -> DataFrame:
 
 def split_player_name(spark: SparkSession, root: str) -> DataFrame:
     """First-name and surname lookup keys of every stored row."""
-    from courtside.functions.names import split_player_name as split
-
-    first_key, last_key = split("player_name")
+    first_key, last_key = split_name("player_name")
     return _box(spark, root).select(
         "line_id", "player_name", first_key.alias("first_key"), last_key.alias("last_key")
     )
@@ -259,74 +258,52 @@ def one_sided_games(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
     """Player-games loaded more than once, plain repeats told from corrections."""
-    from courtside.operators.quality import duplicate_loads as dup
-
-    return dup(_box(spark, root))
+    return quality.duplicate_loads(_box(spark, root))
 
 
 def box_score_checks(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows whose stats contradict each other, one row per broken rule."""
-    from courtside.operators.quality import box_score_checks as checks
-
-    return checks(_box(spark, root))
+    return quality.box_score_checks(_box(spark, root))
 
 
 def season_totals_from_box_scores(spark: SparkSession, root: str) -> DataFrame:
     """Season totals per player, team, season and phase, summed from box scores."""
-    from courtside.operators.seasons import season_totals
-
-    return season_totals(player_lines(_box(spark, root)))
+    return seasons.season_totals(player_lines(_box(spark, root)))
 
 
 def season_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Top ten scorers by points per game in each season and phase."""
-    from courtside.operators import seasons
-
     return seasons.season_leaders(seasons.season_totals(player_lines(_box(spark, root))))
 
 
 def double_double_counts(spark: SparkSession, root: str) -> DataFrame:
     """Double- and triple-doubles per player, season and phase."""
-    from courtside.operators.seasons import double_double_counts as ddc
-
-    return ddc(player_lines(_box(spark, root)))
+    return seasons.double_double_counts(player_lines(_box(spark, root)))
 
 
 def team_season_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Offensive, defensive and net rating per team, season and phase."""
-    from courtside.operators.seasons import team_season_ratings as tsr
-
-    return tsr(metrics.with_possessions(_frames(spark, root).pairing))
+    return seasons.team_season_ratings(metrics.with_possessions(_frames(spark, root).pairing))
 
 
 def player_season_advanced(spark: SparkSession, root: str) -> DataFrame:
     """Minutes-weighted season averages of each player's advanced stats."""
-    from courtside.operators.seasons import player_season_advanced as psa
-
-    return psa(_player_metrics(spark, root))
+    return seasons.player_season_advanced(_player_metrics(spark, root))
 
 
 def player_rolling_game_score(spark: SparkSession, root: str) -> DataFrame:
     """Each player's mean game score over their last ten games of the season."""
-    from courtside.operators.seasons import rolling_game_score
-
-    return rolling_game_score(_line_metrics(spark, root))
+    return seasons.rolling_game_score(_line_metrics(spark, root))
 
 
 def approx_game_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate game-score percentiles per season and position."""
-    from courtside.operators.seasons import game_score_percentiles
-
-    return game_score_percentiles(_line_metrics(spark, root))
+    return seasons.game_score_percentiles(_line_metrics(spark, root))
 
 
 # ------------------------------------------------------------ stats table
 
 def _written_advanced(spark: SparkSession, root: str, variant: str) -> DataFrame:
-    from courtside.plans.advanced import ADVANCED_COLUMNS
-    from courtside.plans.ingest import write_advanced_stats
-    from courtside.workspace import new_run_dir
-
     path = f"{new_run_dir(spark, 'advanced_player_stats')}/adv_stats_player"
     write_advanced_stats(_box(spark, root), path, variant)
     return spark.read.parquet(path).select(*ADVANCED_COLUMNS)

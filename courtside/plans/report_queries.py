@@ -7,7 +7,7 @@ checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside import schemas
@@ -224,9 +224,6 @@ def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
     load in parallel while every feed sees its files in order. Each round
     replaces the feed partitions it touches.
     """
-    from courtside.operators.lines import first_per_key
-    from pyspark.sql import Window
-
     reports = _reports(spark, root)
     roster = _roster(spark, root)
     run = new_run_dir(spark, "snapshot_replace")
