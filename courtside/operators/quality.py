@@ -32,38 +32,25 @@ def duplicate_loads(box: DataFrame) -> DataFrame:
     )
 
 
-def _made_over_attempts():
-    return (
-        (c("field_goals") > c("field_goal_attempts"))
-        | (c("three_point_field_goals") > c("three_point_field_goal_attempts"))
-        | (c("free_throws") > c("free_throw_attempts"))
-    )
-
-
-def _any(preds):
-    out = None
-    for p in preds:
-        out = p if out is None else (out | p)
-    return out
+_OTHER_STATS = [s for s in BOX_STATS if s not in ("games_played", "minutes_played")]
 
-
-# Rules a stored row can break; each is a SQL predicate, and a rule that
-# evaluates to NULL (because of NULL stats) is not broken.
+# Rules a stored row can break, as SQL predicates. A rule that evaluates to
+# NULL (because of NULL stats) is not broken.
 CHECK_RULES = {
-    "rebounds": c("total_rebounds") != c("offensive_rebounds") + c("defensive_rebounds"),
-    "points": c("points_scored")
-    != 2 * c("field_goals") + 3 * c("three_point_field_goals") + c("free_throws"),
-    "made_over_attempts": _made_over_attempts(),
-    "fouls": c("personal_fouls") > 6,
-    "no_minutes": (c("minutes_played") == 0)
-    & _any(c(s) > 0 for s in BOX_STATS if s not in ("games_played", "minutes_played")),
-    "negative": _any(c(s) < 0 for s in BOX_STATS),
+    "rebounds": "total_rebounds <> offensive_rebounds + defensive_rebounds",
+    "points": "points_scored <> 2 * field_goals + 3 * three_point_field_goals + free_throws",
+    "made_over_attempts": "field_goals > field_goal_attempts"
+    " OR three_point_field_goals > three_point_field_goal_attempts"
+    " OR free_throws > free_throw_attempts",
+    "fouls": "personal_fouls > 6",
+    "no_minutes": "minutes_played = 0 AND (" + " OR ".join(f"{s} > 0" for s in _OTHER_STATS) + ")",
+    "negative": " OR ".join(f"{s} < 0" for s in BOX_STATS),
 }
 
 
 def box_score_checks(box: DataFrame) -> DataFrame:
     """One row per (line_id, rule) a stored row breaks."""
-    broken = F.array_compact(F.array(*[
-        F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in CHECK_RULES.items()
-    ]))
-    return box.select("line_id", F.explode(broken).alias("rule"))
+    flags = ", ".join(
+        f"CASE WHEN coalesce({pred}, FALSE) THEN '{name}' END" for name, pred in CHECK_RULES.items()
+    )
+    return box.selectExpr("line_id", f"explode(array_compact(array({flags}))) AS rule")
