@@ -192,3 +192,18 @@ def with_player_terms(ctx: DataFrame, variant: str = REFERENCE) -> DataFrame:
     return with_terms(
         ctx, line_terms(variant) + defensive_player_terms(variant) + offensive_player_terms(variant)
     )
+
+
+# ---------------------------------------------------------------- four factors
+
+def four_factor_terms() -> list[tuple[str, str]]:
+    """Dean Oliver's four factors of a team-game: shooting (effective FG%,
+    every make counted, threes weighted 1.5), turnovers per play, offensive
+    rebound rate against the opponent's defensive boards, and free throws
+    made per field-goal attempt."""
+    return [
+        ("efg_pct", "try_divide(t_made + 0.5D * t_fg3, t_att)"),
+        ("tov_pct", "try_divide(t_tov, t_att + 0.44D * t_fta + t_tov)"),
+        ("orb_pct", "try_divide(t_orb, t_orb + o_drb)"),
+        ("ft_rate", "try_divide(t_ft, t_att)"),
+    ]

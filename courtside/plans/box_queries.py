@@ -317,3 +317,9 @@ def advanced_player_stats(spark: SparkSession, root: str) -> DataFrame:
 def advanced_player_stats_standard(spark: SparkSession, root: str) -> DataFrame:
     """The advanced stats table under the published formulas, written once and read back."""
     return _written_advanced(spark, root, metrics.STANDARD)
+
+
+def team_four_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Shooting, turnover, offensive-rebound and free-throw factors per team-game."""
+    pairs = metrics.with_terms(_frames(spark, root).pairing, metrics.four_factor_terms())
+    return pairs.select("game_date", "team", "opponent", "phase", "efg_pct", "tov_pct", "orb_pct", "ft_rate")
