@@ -78,6 +78,19 @@ def merged_box_scores(stored: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+# Most dates a single load may touch before it is split: a nightly report
+# covers one date, so even a season's backfill stays far below this.
+MAX_TOUCHED_DATES = 20_000
+
+
+def touched_dates(lines: DataFrame) -> list:
+    """The distinct game dates of ``lines`` (a bounded list, one per day)."""
+    dates = lines.select("game_date").distinct().limit(MAX_TOUCHED_DATES + 1).collect()
+    if len(dates) > MAX_TOUCHED_DATES:
+        raise ValueError(f"a load may touch at most {MAX_TOUCHED_DATES} dates; split it")
+    return [r[0] for r in dates if r[0] is not None]
+
+
 @dataclass
 class LoadCounts:
     rows_before: int
@@ -118,8 +131,11 @@ def ingest_nightly(
     unmatched_players(resolved).write.mode("overwrite").parquet(outputs.unmatched)
 
     before = box.read().count()
-    firsts = first_parsed_per_key(resolved)
-    stored_keys = box.read().select(*line_key_columns())
+    firsts = first_parsed_per_key(resolved).checkpoint()
+    # Only stored rows of the dates the reports cover can share a line key;
+    # the date list is pushed into the scan so other dates are skipped.
+    dates = touched_dates(firsts)
+    stored_keys = box.read().filter(c("game_date").isin(dates)).select(*line_key_columns())
     new = firsts.join(stored_keys, LINE_KEY, "left_anti").drop(*LINE_KEY).checkpoint()
     added = new.count()
     if added:
@@ -248,15 +264,17 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 # ----------------------------------------------------------- advanced stats
 
 def write_advanced_stats(box: DataFrame, path: str, variant: str = "reference",
-                         dates: DataFrame | None = None) -> None:
+                         dates: list | None = None) -> None:
     """Recompute advanced stats and replace exactly the recomputed dates.
 
-    With ``dates`` (a frame of game_date values) only those dates are read
-    and rewritten; otherwise every date is. Defensive and offensive columns
-    are written together in one job.
+    With ``dates`` (a list of game dates) only those dates are read (the
+    filter reaches the scan) and rewritten; otherwise every date is.
+    Defensive and offensive columns are written together in one job.
     """
     if dates is not None:
-        box = box.join(broadcast_if_bounded(dates.select("game_date").distinct()), "game_date", "left_semi")
+        if not dates:
+            return
+        box = box.filter(c("game_date").isin(dates))
     stats = advanced_player_stats(box, variant)
     tables.replace_partitions(stats, path, ["game_date"])
 

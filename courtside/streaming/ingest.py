@@ -56,11 +56,10 @@ def load_batch(batch: DataFrame, batch_id: int, roster: DataFrame, box: AppendOn
             ),
         )
         if paths.advanced is not None:
-            touched = (
-                ingest.parsed_nightly_lines(nightly)
-                .filter(c("reject_reason").isNull())
-                .select("game_date")
-                .distinct()
+            # Every date the batch's good lines touch, new or already stored,
+            # so a replayed batch still refreshes its dates.
+            touched = ingest.touched_dates(
+                ingest.parsed_nightly_lines(nightly).filter(c("reject_reason").isNull())
             )
             ingest.write_advanced_stats(box.read(), paths.advanced, dates=touched)
     cumulative = files.filter(c("report_kind") == rp.CUMULATIVE)
