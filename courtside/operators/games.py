@@ -17,9 +17,9 @@ from courtside.operators.lines import short_stat_lines
 TOTALS = ["mp", "made", "att", "fg3", "ft", "fta", "orb", "drb", "ast", "pf", "stl", "tov", "blk", "pts"]
 
 
-def team_game_totals(lines: DataFrame) -> DataFrame:
+def team_game_totals(lines: DataFrame, fg_includes_threes: bool = False) -> DataFrame:
     """Sums per (game_date, team, opponent, phase) over player lines."""
-    short = short_stat_lines(lines)
+    short = short_stat_lines(lines, fg_includes_threes)
     return short.groupBy("game_date", "team", "opponent", "phase").agg(
         *[F.expr(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}") for c in TOTALS]
     )
@@ -68,10 +68,11 @@ LINE_STATS = ["mp", "made", "att", "fg", "fga", "fg3", "fg3a", "ft", "fta", "orb
               "ast", "pf", "stl", "tov", "blk", "pts"]
 
 
-def player_game_context(lines: DataFrame, pairing: DataFrame) -> DataFrame:
+def player_game_context(lines: DataFrame, pairing: DataFrame,
+                        fg_includes_threes: bool = False) -> DataFrame:
     """Each player line beside its team-game's t_ and o_ totals (and any
     team terms already on ``pairing``). Lines of unpaired team-games drop out."""
-    short = short_stat_lines(lines)
+    short = short_stat_lines(lines, fg_includes_threes)
     ctx = pairing.drop("opponent", "phase").withColumnRenamed("game_date", "c_date").withColumnRenamed(
         "team", "c_team"
     )

@@ -54,15 +54,25 @@ def with_player_game_id(df: DataFrame) -> DataFrame:
     return df.withColumn("id", player_game_id())
 
 
-def short_stat_lines(lines: DataFrame) -> DataFrame:
-    """Lines with short stat names, ``made = fg + fg3`` and ``att = fga + fg3a``."""
+def short_stat_lines(lines: DataFrame, fg_includes_threes: bool = False) -> DataFrame:
+    """Lines with short stat names plus all makes and attempts.
+
+    Field goals count twos only in the stored feed, so ``made = fg + fg3``
+    and ``att = fga + fg3a``. For a feed whose field goals already include
+    threes, ``fg_includes_threes`` makes them ``fg`` and ``fga``.
+    """
+    if fg_includes_threes:
+        made, att = "field_goals AS made", "field_goal_attempts AS att"
+    else:
+        made = "field_goals + three_point_field_goals AS made"
+        att = "field_goal_attempts + three_point_field_goal_attempts AS att"
     return lines.selectExpr(
         f"{PLAYER_GAME_ID_SQL} AS id",
         "game_date", "team", "opponent", "phase", "season", "position", "player_name",
         "player_id",
         *[f"{src} AS {short}" for short, src in SHORT_STATS.items()],
-        "field_goals + three_point_field_goals AS made",
-        "field_goal_attempts + three_point_field_goal_attempts AS att",
+        made,
+        att,
     )
 
 

@@ -18,32 +18,38 @@ ADVANCED_COLUMNS = [
 
 @dataclass
 class GameFrames:
-    """The shared stages of every game metric, built lazily from box scores."""
+    """The shared stages of every game metric, built lazily from box scores.
+
+    ``fg_includes_threes`` is for feeds whose field goals already count
+    threes (the stored feed counts twos only).
+    """
 
     lines: DataFrame
     team_totals: DataFrame
     pairing: DataFrame
+    fg_includes_threes: bool = False
 
     @classmethod
-    def from_box_scores(cls, box: DataFrame) -> "GameFrames":
+    def from_box_scores(cls, box: DataFrame, fg_includes_threes: bool = False) -> "GameFrames":
         lines = player_lines(box)
-        totals = games.team_game_totals(lines)
-        return cls(lines, totals, games.team_opponent_pairing(totals))
+        totals = games.team_game_totals(lines, fg_includes_threes)
+        return cls(lines, totals, games.team_opponent_pairing(totals), fg_includes_threes)
 
     def team_terms(self, variant: str = metrics.REFERENCE) -> DataFrame:
         return metrics.with_team_terms(self.pairing, variant)
 
     def context(self, variant: str = metrics.REFERENCE) -> DataFrame:
         """Player lines with team totals and every team term attached."""
-        return games.player_game_context(self.lines, self.team_terms(variant))
+        return games.player_game_context(self.lines, self.team_terms(variant), self.fg_includes_threes)
 
     def player_metrics(self, variant: str = metrics.REFERENCE) -> DataFrame:
         return metrics.with_player_terms(self.context(variant), variant)
 
 
-def advanced_player_stats(box: DataFrame, variant: str = metrics.REFERENCE) -> DataFrame:
+def advanced_player_stats(box: DataFrame, variant: str = metrics.REFERENCE,
+                          fg_includes_threes: bool = False) -> DataFrame:
     """One row per paired player line with defensive and offensive columns together."""
-    m = GameFrames.from_box_scores(box).player_metrics(variant)
+    m = GameFrames.from_box_scores(box, fg_includes_threes).player_metrics(variant)
     return m.select(
         "id", "game_date", "team", "opponent", "player_name", "stops",
         F.col("stop_pct").alias("stops_pct"), "team_def_rating", "def_rating",

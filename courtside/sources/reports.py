@@ -48,7 +48,7 @@ def scan_report_texts(spark: SparkSession, path: str, feed: str, report_kind: st
     file's modification time.
     """
     raw = (
-        spark.read.option("wholetext", True).text(path)
+        spark.read.text(path, wholetext=True)
         .select("value", "_metadata.file_path", "_metadata.file_modification_time")
     )
     return raw.select(

@@ -88,3 +88,19 @@ def test_empty_fields_are_null(spark):
 def test_drop_first_line(spark):
     df = spark.createDataFrame([("BACKFILL x\nA\nB",)], "content string")
     assert df.select(rp.drop_first_line("content")).first()[0] == "A\nB"
+
+
+def test_scan_landed_text_files(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {"a.txt": report("TITLE\n\nH\n" + nightly_line()), "b.txt": "TITLE\n\nH\n" + nightly_line()}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    scanned = rp.scan_report_texts(spark, folder, "L0000", "nightly").collect()
+    assert sorted(r["content"] for r in scanned) == sorted(texts.values())
+    assert len({r["file_id"] for r in scanned}) == 2
+    parsed = rp.parsed_nightly(rp.scan_report_texts(spark, folder, "L0000", "nightly")).collect()
+    assert [r["reject_reason"] for r in parsed] == [None, None]

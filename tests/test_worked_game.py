@@ -86,3 +86,14 @@ def test_standard_variant_changes_only_its_terms(spark):
     assert std["Fox, Fy"]["stops_pct"] is None
     # Standard eFG% counts every make: Van Cole made 1 two and 3 threes of 15.
     assert std["Van Cole, Cy"]["eff_fg_pct"] == round((4 + 1.5) / 15, 2)
+
+
+def test_field_goals_including_threes(spark):
+    """A feed whose field goals already count threes: makes and attempts are fg and fga."""
+    box = worked_game(spark)
+    twos_only = GameFrames.from_box_scores(box)
+    with_threes = GameFrames.from_box_scores(box, fg_includes_threes=True)
+    t1 = {r["team"]: r for r in twos_only.team_totals.collect()}
+    t2 = {r["team"]: r for r in with_threes.team_totals.collect()}
+    assert t1["AAA"]["made"] == 25 + 8 and t2["AAA"]["made"] == 25
+    assert t1["AAA"]["att"] == 50 + 22 and t2["AAA"]["att"] == 50
