@@ -3,8 +3,9 @@
 Names match the way the roster database compared them: case and accents
 are ignored (``UNICODE_CI_AI``), every other character counts. The roster
 is reduced to one row per collated name (the smallest active id) before the
-join, so namesakes never multiply lines; it is broadcast only after its row
-count is proven small, else Spark shuffles both sides.
+join, so namesakes never multiply lines. Spark 4.1 plans a join on
+collated keys as a sort-merge join (both sides shuffled on the collated
+key) and ignores broadcast hints for it; the exact comparison is kept.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions.boxscore import UNMATCHED_PLAYER
 from courtside.functions.names import name_key, rebuild_full_name, split_player_name
-from courtside.operators.joins import broadcast_if_bounded
 
 c = F.col
 
@@ -49,7 +49,7 @@ def with_name_keys(lines: DataFrame, name: str = "player_name") -> DataFrame:
 def resolve_player_id(lines: DataFrame, roster: DataFrame, name: str = "player_name") -> DataFrame:
     """Add first_key, last_key and player_id (-1 when no active player matches)."""
     keyed = with_name_keys(lines, name)
-    idx = broadcast_if_bounded(first_last_index(roster))
+    idx = first_last_index(roster)
     joined = keyed.join(
         idx,
         (name_key("first_key") == c("r_first")) & (name_key("last_key") == c("r_last")),
@@ -71,8 +71,8 @@ def resolve_player_id_fallback(rows: DataFrame, roster: DataFrame, name: str = "
         "fallback_first": fallback_first,
         "fallback_last": fallback_last,
     })
-    by_full = broadcast_if_bounded(full_name_index(roster))
-    by_parts = broadcast_if_bounded(first_last_index(roster))
+    by_full = full_name_index(roster)
+    by_parts = first_last_index(roster)
     joined = keyed.join(by_full, name_key("full_name") == c("r_full"), "left").join(
         by_parts,
         (name_key("fallback_first") == c("r_first")) & (name_key("fallback_last") == c("r_last")),
