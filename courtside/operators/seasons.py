@@ -136,3 +136,13 @@ def game_score_percentiles(lines: DataFrame) -> DataFrame:
         "season", "position", "n_lines",
         F.get("p", 0).alias("p10"), F.get("p", 1).alias("p50"), F.get("p", 2).alias("p90"),
     )
+
+
+def team_game_log(pairs_with_poss: DataFrame) -> DataFrame:
+    """Per team-game: points for and against, estimated possessions and ratings."""
+    return pairs_with_poss.selectExpr(
+        "game_date", "team", "opponent", "phase",
+        "t_pts AS pts_for", "o_pts AS pts_against", "game_poss",
+        "100D * try_divide(t_pts, game_poss) AS off_rtg",
+        "100D * try_divide(o_pts, game_poss) AS def_rtg",
+    ).selectExpr("*", "off_rtg - def_rtg AS net_rtg")

@@ -323,3 +323,8 @@ def team_four_factors(spark: SparkSession, root: str) -> DataFrame:
     """Shooting, turnover, offensive-rebound and free-throw factors per team-game."""
     pairs = metrics.with_terms(_frames(spark, root).pairing, metrics.four_factor_terms())
     return pairs.select("game_date", "team", "opponent", "phase", "efg_pct", "tov_pct", "orb_pct", "ft_rate")
+
+
+def team_game_log(spark: SparkSession, root: str) -> DataFrame:
+    """Points for and against, possessions and ratings of every paired team-game."""
+    return seasons.team_game_log(metrics.with_possessions(_frames(spark, root).pairing))
