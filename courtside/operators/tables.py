@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.lines import first_per_key
-from courtside.workspace import path_exists
 
 
 @dataclass
@@ -40,8 +40,13 @@ class AppendOnlyTable:
         parts = []
         if self.base is not None:
             parts.append(self.spark.read.schema(self.schema).parquet(self.base))
-        if path_exists(self.spark, self.appended):
-            parts.append(self.spark.read.schema(self.schema).parquet(self.appended))
+        try:
+            appended = self.spark.read.schema(self.schema).parquet(self.appended)
+            appended.inputFiles()
+            parts.append(appended)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         out = parts[0]

@@ -3,13 +3,19 @@ registry, and results that do not depend on the number of shuffle partitions."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from courtside.plans import api_queries, box_queries, report_queries
 from courtside.plans.advanced import advanced_player_stats
 from courtside.sources.tables import read_table
 
 
 def plan_text(df) -> str:
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
