@@ -131,10 +131,10 @@ def ingest_nightly(
     unmatched_players(resolved).write.mode("overwrite").parquet(outputs.unmatched)
 
     before = box.read().count()
-    firsts = first_parsed_per_key(resolved).checkpoint()
+    firsts = first_parsed_per_key(resolved)
     # Only stored rows of the dates the reports cover can share a line key;
     # the date list is pushed into the scan so other dates are skipped.
-    dates = touched_dates(firsts)
+    dates = touched_dates(kept)
     stored_keys = box.read().filter(c("game_date").isin(dates)).select(*line_key_columns())
     new = firsts.join(stored_keys, LINE_KEY, "left_anti").drop(*LINE_KEY).checkpoint()
     added = new.count()
