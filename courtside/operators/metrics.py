@@ -8,7 +8,7 @@ terms. Each term is Spark SQL text and each family of terms is one
 shared subexpression once. Literals are doubles (``0.4D``) so arithmetic
 stays in DOUBLE; ``try_divide`` gives NULL on a zero divisor.
 
-Two variants exist. ``reference`` reproduces the stored arithmetic,
+Two variants exist. ``legacy`` reproduces the arithmetic the stored stats were built with,
 including its slips: defensive possessions without brackets around
 ``att - made``, stop rate over team minutes, free-throw misses that cost no
 possession on an 0-for-n line, and effective FG% over two-point makes.
@@ -23,9 +23,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-REFERENCE = "reference"
+LEGACY = "legacy"
 STANDARD = "standard"
-VARIANTS = (REFERENCE, STANDARD)
+VARIANTS = (LEGACY, STANDARD)
 
 def _check(variant: str) -> None:
     if variant not in VARIANTS:
@@ -55,17 +55,17 @@ def possession_terms() -> list[tuple[str, str]]:
     ]
 
 
-def defensive_team_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
+def defensive_team_terms(variant: str = LEGACY) -> list[tuple[str, str]]:
     """dor_pct, dfg_pct, fmwt, def_poss, team_def_rating and d_pts_per_scposs.
 
     The standard variant needs ``game_poss``. ``tdr`` keeps the unrounded
-    team rating that the player rating builds on. The reference defensive
+    team rating that the player rating builds on. The legacy defensive
     possessions lack the brackets around ``t_att - t_made``.
     """
     _check(variant)
     def_poss = (
         "t_att + 0.4D * t_fta - 1.07D * try_divide(t_orb, t_orb + o_drb) * t_att - t_made + t_tov"
-        if variant == REFERENCE else "game_poss"
+        if variant == LEGACY else "game_poss"
     )
     return [
         ("dor_pct", "try_divide(o_orb, o_orb + t_drb)"),
@@ -95,7 +95,7 @@ def with_possessions(pairs: DataFrame) -> DataFrame:
     return with_terms(pairs, possession_terms())
 
 
-def with_team_terms(pairs: DataFrame, variant: str = REFERENCE) -> DataFrame:
+def with_team_terms(pairs: DataFrame, variant: str = LEGACY) -> DataFrame:
     """Every team term on the team-game pairing, in one projection."""
     return with_terms(
         pairs, possession_terms() + defensive_team_terms(variant) + offensive_team_terms()
@@ -110,33 +110,33 @@ GAME_SCORE = _r2(
 )
 
 
-def eff_fg_pct_expr(variant: str = REFERENCE) -> str:
-    """Threes weighted 1.5; 0 without attempts. The reference numerator uses
+def eff_fg_pct_expr(variant: str = LEGACY) -> str:
+    """Threes weighted 1.5; 0 without attempts. The legacy numerator uses
     two-point makes, the standard one all makes."""
     _check(variant)
-    makes = "fg" if variant == REFERENCE else "made"
+    makes = "fg" if variant == LEGACY else "made"
     return f"coalesce({_r2(f'try_divide({makes} + 0.5D * fg3, att)')}, 0D)"
 
 
-def line_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
+def line_terms(variant: str = LEGACY) -> list[tuple[str, str]]:
     """game_score and eff_fg_pct: they need only the line's own stats."""
     return [("game_score", GAME_SCORE), ("eff_fg_pct", eff_fg_pct_expr(variant))]
 
 
-def with_line_terms(lines: DataFrame, variant: str = REFERENCE) -> DataFrame:
+def with_line_terms(lines: DataFrame, variant: str = LEGACY) -> DataFrame:
     return with_terms(lines, line_terms(variant))
 
 
 # -------------------------------------------------------------- player terms
 
-def defensive_player_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
+def defensive_player_terms(variant: str = LEGACY) -> list[tuple[str, str]]:
     """stops1, stops2, stops, stop_pct and def_rating per line.
 
-    The reference stop rate divides by team minutes, the standard one by
+    The legacy stop rate divides by team minutes, the standard one by
     the player's own.
     """
     _check(variant)
-    minutes = "t_mp" if variant == REFERENCE else "mp"
+    minutes = "t_mp" if variant == LEGACY else "mp"
     return [
         ("stops1", "stl + blk * fmwt * (1D - 1.07D * dor_pct) + drb * (1D - fmwt)"),
         ("stops2", "(try_divide(o_att - o_made - t_blk, t_mp) * fmwt * (1D - 1.07D * dor_pct)"
@@ -148,15 +148,15 @@ def defensive_player_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
     ]
 
 
-def offensive_player_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
+def offensive_player_terms(variant: str = LEGACY) -> list[tuple[str, str]]:
     """Usage, scoring and total possessions, points produced, offensive rating.
 
-    The reference charges no missed-free-throw possessions on an 0-for-n
+    The legacy formula charges no missed-free-throw possessions on an 0-for-n
     line; the standard variant does.
     """
     _check(variant)
     ftx = (
-        "coalesce(ft_miss_sq * 0.4D * fta, 0D)" if variant == REFERENCE
+        "coalesce(ft_miss_sq * 0.4D * fta, 0D)" if variant == LEGACY
         else "CASE WHEN fta > 0 THEN power(1D - try_divide(ft, fta), 2) * 0.4D * fta ELSE 0D END"
     )
     return [
@@ -187,7 +187,7 @@ def offensive_player_terms(variant: str = REFERENCE) -> list[tuple[str, str]]:
     ]
 
 
-def with_player_terms(ctx: DataFrame, variant: str = REFERENCE) -> DataFrame:
+def with_player_terms(ctx: DataFrame, variant: str = LEGACY) -> DataFrame:
     """Every line and player term on the game context, in one projection."""
     return with_terms(
         ctx, line_terms(variant) + defensive_player_terms(variant) + offensive_player_terms(variant)

@@ -35,18 +35,18 @@ class GameFrames:
         totals = games.team_game_totals(lines, fg_includes_threes)
         return cls(lines, totals, games.team_opponent_pairing(totals), fg_includes_threes)
 
-    def team_terms(self, variant: str = metrics.REFERENCE) -> DataFrame:
+    def team_terms(self, variant: str = metrics.LEGACY) -> DataFrame:
         return metrics.with_team_terms(self.pairing, variant)
 
-    def context(self, variant: str = metrics.REFERENCE) -> DataFrame:
+    def context(self, variant: str = metrics.LEGACY) -> DataFrame:
         """Player lines with team totals and every team term attached."""
         return games.player_game_context(self.lines, self.team_terms(variant), self.fg_includes_threes)
 
-    def player_metrics(self, variant: str = metrics.REFERENCE) -> DataFrame:
+    def player_metrics(self, variant: str = metrics.LEGACY) -> DataFrame:
         return metrics.with_player_terms(self.context(variant), variant)
 
 
-def advanced_player_stats(box: DataFrame, variant: str = metrics.REFERENCE,
+def advanced_player_stats(box: DataFrame, variant: str = metrics.LEGACY,
                           fg_includes_threes: bool = False) -> DataFrame:
     """One row per paired player line with defensive and offensive columns together."""
     m = GameFrames.from_box_scores(box, fg_includes_threes).player_metrics(variant)

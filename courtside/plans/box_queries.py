@@ -99,7 +99,7 @@ def game_possessions(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- team terms
 
-def _team_terms(spark: SparkSession, root: str, variant: str = metrics.REFERENCE) -> DataFrame:
+def _team_terms(spark: SparkSession, root: str, variant: str = metrics.LEGACY) -> DataFrame:
     return _frames(spark, root).team_terms(variant)
 
 
@@ -129,7 +129,7 @@ def team_offensive_factors(spark: SparkSession, root: str) -> DataFrame:
 _PLAYER_ID_COLS = ["id", "game_date", "team", "opponent", "player_name"]
 
 
-def _player_metrics(spark: SparkSession, root: str, variant: str = metrics.REFERENCE) -> DataFrame:
+def _player_metrics(spark: SparkSession, root: str, variant: str = metrics.LEGACY) -> DataFrame:
     return _frames(spark, root).player_metrics(variant)
 
 
@@ -186,7 +186,7 @@ def offensive_rating(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _line_metrics(spark: SparkSession, root: str, variant: str = metrics.REFERENCE) -> DataFrame:
+def _line_metrics(spark: SparkSession, root: str, variant: str = metrics.LEGACY) -> DataFrame:
     """Line-only metrics over every player line, paired game or not."""
     lines = games.short_stat_lines(player_lines(_box(spark, root)))
     return metrics.with_line_terms(lines, variant)
@@ -310,8 +310,8 @@ def _written_advanced(spark: SparkSession, root: str, variant: str) -> DataFrame
 
 
 def advanced_player_stats(spark: SparkSession, root: str) -> DataFrame:
-    """The advanced stats table (reference arithmetic), written once and read back."""
-    return _written_advanced(spark, root, metrics.REFERENCE)
+    """The advanced stats table (legacy arithmetic), written once and read back."""
+    return _written_advanced(spark, root, metrics.LEGACY)
 
 
 def advanced_player_stats_standard(spark: SparkSession, root: str) -> DataFrame:

@@ -263,7 +263,7 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 # ----------------------------------------------------------- advanced stats
 
-def write_advanced_stats(box: DataFrame, path: str, variant: str = "reference",
+def write_advanced_stats(box: DataFrame, path: str, variant: str = "legacy",
                          dates: list | None = None) -> None:
     """Recompute advanced stats and replace exactly the recomputed dates.
 

@@ -1,4 +1,4 @@
--- One row per (line_id, rule) a stored row breaks; a NULL verdict is not a break.
+-- One row per (line_id, rule) a stored row breaks; a NULL result is not a break.
 WITH r AS (
   SELECT line_id, 'rebounds' AS rule, total_rebounds <> offensive_rebounds + defensive_rebounds AS broken FROM box_scores
   UNION ALL SELECT line_id, 'points', points_scored <> 2 * field_goals + 3 * three_point_field_goals + free_throws FROM box_scores

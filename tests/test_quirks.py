@@ -43,7 +43,7 @@ def test_zero_for_n_free_throws(spark):
     # Ames goes 0 for 4 at the line: no possession in the stored formula, some in the published one.
     box = _game_with(spark, [40, 5, 10, 1, 3, 0, 4, 2, 6, 3, 2, 1, 2, 0, 13],
                      [40, 6, 12, 2, 4, 3, 4, 1, 5, 2, 3, 1, 3, 1, 21])
-    ref = metrics.with_player_terms(_context(box, metrics.REFERENCE), metrics.REFERENCE)
+    ref = metrics.with_player_terms(_context(box, metrics.LEGACY), metrics.LEGACY)
     std = metrics.with_player_terms(_context(box, metrics.STANDARD), metrics.STANDARD)
     r = ref.filter("player_name = 'Ames, Al'").first()
     s = std.filter("player_name = 'Ames, Al'").first()

@@ -50,7 +50,7 @@ def test_team_terms(spark):
         assert r["team_def_rating"] == tdr
 
 
-def test_advanced_stats_reference(spark):
+def test_advanced_stats_legacy(spark):
     rows = {r["player_name"]: r for r in advanced_player_stats(worked_game(spark)).collect()}
     assert set(rows) == set(PLAYER_EXPECTED)
     for name, (stops, spct, dr, gs, usg, efg, ortg) in PLAYER_EXPECTED.items():
