@@ -1,4 +1,4 @@
-"""Keyed-table maintenance: idempotent appends, updates that never insert."""
+"""Keyed-table maintenance: idempotent appends, updates that never insert (made-up lines)."""
 
 from __future__ import annotations
 
