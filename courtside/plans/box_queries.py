@@ -328,3 +328,13 @@ def team_four_factors(spark: SparkSession, root: str) -> DataFrame:
 def team_game_log(spark: SparkSession, root: str) -> DataFrame:
     """Points for and against, possessions and ratings of every paired team-game."""
     return seasons.team_game_log(metrics.with_possessions(_frames(spark, root).pairing))
+
+
+def player_game_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every paired line of a matched player with its advanced stats, as a player page lists them."""
+    m = _player_metrics(spark, root).filter(F.col("player_id") != bx.UNMATCHED_PLAYER)
+    return m.select(
+        "id", "player_id", "season", "phase", "game_date", "team", "opponent",
+        F.col("mp").alias("minutes"), F.col("pts").alias("points"),
+        "game_score", "usage_rate", "eff_fg_pct", "off_rating", "def_rating",
+    )
