@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from courtside.llm.text import map_rows
 
 WINDOW = 50
-RUN = 25
+RUN = 16
 ANCHORS_A_PART = 2_000
 #: Words of the owner in one automaton; longer texts are searched in blocks.
 WORDS_AN_AUTOMATON = 100_000
@@ -208,12 +208,13 @@ def _runs(places: list[int]) -> list[tuple[int, int]]:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Return (doc_id, first, last): where windows start that stand in a document with a smaller doc_id too."""
-    marked = anchors(docs).checkpoint()
+    marked = anchors(docs)  # computed twice: reading the texts again takes less than keeping all anchors
     owners = (
         marked.groupBy("anchor")
         .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
         .where("latest > owner")
         .drop("latest")
+        .checkpoint()  # a plain table on this side lets Spark split the partition of a very common anchor
     )
     shared = marked.join(owners, "anchor").select("doc_id", "place", "owner").checkpoint()
     found = match_pieces(cut_pieces(docs, shared), shared).checkpoint()
