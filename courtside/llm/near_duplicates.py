@@ -103,7 +103,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     group like others. Repeated doc_ids stay as separate rows; a NULL doc_id groups but never names a group.
     """
     hashed = simhash(docs, shingle_words).checkpoint()
-    nodes = hashed.groupBy("simhash").agg(F.min("doc_id").alias("node")).checkpoint()
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes now, many rows in the next step
+    nodes = hashed.groupBy("simhash").agg(F.min("doc_id").alias("node")).repartition(tasks, "simhash").checkpoint()
     groups = connected_components(links(crowded(nodes.where("node IS NOT NULL"))))
     named = nodes.join(groups, "node", "left").selectExpr("simhash", "coalesce(component, node) AS component_id")
     return hashed.join(named, "simhash").select("doc_id", "simhash", "component_id")
