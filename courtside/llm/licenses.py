@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.text import let
+
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases and their labels.
@@ -64,8 +66,8 @@ def _with_words(docs: DataFrame) -> DataFrame:
 
 
 def _stands(phrase: list[str], place: str) -> str:
-    """SQL text: whether the words of a phrase stand in _words from a place on; places count from 0."""
-    return " AND ".join(f"get(_words, {place} + {k}) <=> '{word}'" for k, word in enumerate(phrase))
+    """SQL text: whether the words of a phrase stand in ``words`` from a place on; places count from 0."""
+    return " AND ".join(f"get(words, {place} + {k}) <=> '{word}'" for k, word in enumerate(phrase))
 
 
 def _index() -> dict[str, list[tuple[int, int]]]:
@@ -103,27 +105,33 @@ def license_scan(docs: DataFrame) -> DataFrame:
     for number, (name, text, phrase) in enumerate(TEMPLATES):
         words = text.split()
         told = [(offset, word) for offset, word in enumerate(words) if word in index]
-        agreeing = " + ".join(f"if(get(_words, start + {offset}) <=> '{word}', 1, 0)" for offset, word in told)
+        agreeing = " + ".join(f"if(get(words, start + {offset}) <=> '{word}', 1, 0)" for offset, word in told)
         key = phrase.split()
         at = next(k for k in range(len(words)) if words[k : k + len(key)] == key)
         score.append(f"WHEN {number} THEN ({agreeing}) / {len(told)}D")
         mandatory.append(f"WHEN {number} THEN {_stands(key, f'start + {at}')}")
         names.append(f"'{name}'")
-    swap = lambda cases: " ".join(cases).replace("start +", "c.start +")
+    at_case = lambda cases: " ".join(cases).replace("start +", "c.start +")
+    places = let(
+        "starts",
+        f"filter(transform(words, (w, i) -> if(array_contains({opening}, w), i, -1)), i -> i >= 0)",
+        f"filter(transform(starts, s -> struct(s AS start, CASE {label} END AS label)), x -> x.label IS NOT NULL)",
+    )
+    # A posting and a hit give the template's number and the place where its text would start, as one number.
+    votes = let(
+        "rare",
+        f"slice(array_intersect({_array(by_rarity)}, words), 1, {RARE_WORDS})",
+        f"""array_distinct(flatten(transform(filter(transform(words, (w, i) -> struct(w, i)), x -> array_contains(rare, x.w)),
+            x -> transform(map({postings})[x.w], p -> p + x.i + {MARGIN}))))""",
+    )
+    cases = f"transform({votes}, v -> struct(CAST(v div {2**40} AS INT) AS template, CAST(v % {2**40} AS INT) - {MARGIN} AS start))"
+    matches = f"""filter(transform(filter({cases}, c -> CASE c.template {at_case(mandatory)} END),
+        c -> struct(c.start AS start, array({", ".join(names)})[c.template] AS label, CASE c.template {at_case(score)} END AS score)),
+        m -> m.score >= {MIN_AGREEMENT})"""
+    # The outer binding holds a text's words while everything else is computed.
+    found = let("words", "_words", f"struct({places} AS places, {matches} AS matches)")
     return (
         _with_words(docs)
-        .withColumn("_starts", F.expr(f"filter(transform(_words, (w, i) -> if(array_contains({opening}, w), i, -1)), i -> i >= 0)"))
-        .withColumn("places", F.expr(f"filter(transform(_starts, s -> struct(s AS start, CASE {label} END AS label)), x -> x.label IS NOT NULL)"))
-        .withColumn("_rare", F.expr(f"slice(array_intersect({_array(by_rarity)}, _words), 1, {RARE_WORDS})"))
-        .withColumn("_hits", F.expr("filter(transform(_words, (w, i) -> if(array_contains(_rare, w), i, -1)), i -> i >= 0)"))
-        # A posting and a hit give the template's number and the place where its text would start, as one number.
-        .withColumn("_votes", F.expr(f"array_distinct(flatten(transform(_hits, i -> transform(map({postings})[_words[i]], p -> p + i + {MARGIN}))))"))
-        .withColumn("_cases", F.expr(f"transform(_votes, v -> struct(CAST(v div {2**40} AS INT) AS template, CAST(v % {2**40} AS INT) - {MARGIN} AS start))"))
-        .withColumn("_kept", F.expr(f"filter(_cases, c -> CASE c.template {swap(mandatory)} END)"))
-        .withColumn(
-            "matches",
-            F.expr(f"""filter(transform(_kept, c -> struct(c.start AS start, array({', '.join(names)})[c.template] AS label,
-                CASE c.template {swap(score)} END AS score)), m -> m.score >= {MIN_AGREEMENT})"""),
-        )
-        .select(*docs.columns, "n_words", "places", "matches")
+        .withColumn("_found", F.expr(found))
+        .select(*docs.columns, "n_words", "_found.places", "_found.matches")
     )

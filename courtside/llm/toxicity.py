@@ -2,7 +2,7 @@
 
 Many simple voters look at a text: each entry of a lexicon votes when it occurs, and a few patterns vote
 on tone. A generative model of the votes, with the true label hidden, estimates how often each voter
-fires on toxic and on clean texts, and how far voters repeat each other; repeated evidence counts less.
+fires on toxic and on clean texts, and which voters repeat each other; repeated evidence counts once.
 Its posterior labels train a linear classifier over lexicon entries, which scores every text.
 
 Labels serve to choose the lexicon and to tell the share of toxic texts. The model is fitted on a sample
@@ -23,7 +23,9 @@ from courtside.llm.text import map_rows
 
 SAMPLE_ROWS = 12_000
 LEXICON_SIZE = 600
-LEXICON_VOTERS = 80
+LEXICON_VOTERS = 200
+#: Voters that agree more than this within a class count once.
+MAX_CORRELATION = 0.7
 MIN_TOXIC_TEXTS = 4
 #: English insults that are in the lexicon whatever the labels say.
 INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
@@ -101,30 +103,30 @@ def _votes(sample: DataFrame, lexicon: list[str]) -> tuple[np.ndarray, np.ndarra
     return votes[order], rows["toxic"].to_numpy(dtype=np.float64)[order]
 
 
-def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 20) -> np.ndarray:
     """Probability that each text is toxic under the generative model of the votes.
 
-    Expectation-maximisation estimates the firing rates by class, from a start at "some voter fired".
-    The correlations of the voters within the classes then weigh their evidence down.
+    Expectation-maximisation estimates how often each voter fires in either class, from a start at "some
+    voter fired". A silent voter abstains; only the silence of all of them is evidence. Voters that are
+    correlated within the classes above MAX_CORRELATION repeat each other, and the first one speaks for all.
     """
-    belief = np.where(votes.any(axis=1), 0.9, 0.02)
-    trust = np.ones(votes.shape[1])
+    silent = ~votes.any(axis=1)
+    belief = np.where(silent, 0.02, 0.9)
     for _ in range(rounds):
         on_toxic = (belief @ votes + 0.1) / (belief.sum() + 1)
-        on_clean = ((1 - belief) @ votes + 0.001) / ((1 - belief).sum() + 1)
+        on_clean = ((1 - belief) @ votes + 0.01) / ((1 - belief).sum() + 1)
         rest = votes - belief[:, None] * on_toxic - (1 - belief[:, None]) * on_clean
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
-        correlation = np.abs((rest.T @ rest) / len(votes) / np.outer(spread, spread))
-        np.fill_diagonal(correlation, 0)
-        trust = 1 / (1 + np.where(correlation > 0.1, correlation, 0).sum(axis=1))
-        fired = np.log(on_toxic / on_clean) * trust
-        silent = np.log((1 - on_toxic) / (1 - on_clean)) * trust
-        logit = np.log(prior / (1 - prior)) + votes @ (fired - silent) + silent.sum()
+        correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
+        repeats = np.triu(correlation > MAX_CORRELATION, k=1).any(axis=0)
+        evidence = np.where(repeats, 0.0, np.log(on_toxic / on_clean))
+        silence = np.log((belief @ silent + 0.1) / (belief.sum() + 1) / (((1 - belief) @ silent + 0.1) / ((1 - belief).sum() + 1)))
+        logit = np.log(prior / (1 - prior)) + votes @ evidence + silence * silent
         belief = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return belief
 
 
-def train_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1e-3, rounds: int = 400) -> tuple[np.ndarray, float]:
+def train_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1e-4, rounds: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by gradient descent with momentum."""
     weights, bias = np.zeros(features.shape[1]), 0.0
     step_w, step_b = np.zeros_like(weights), 0.0
