@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.text import let
+from courtside.llm.text import let, quoted
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -54,13 +54,13 @@ def _array(words) -> str:
 
 def _with_words(docs: DataFrame) -> DataFrame:
     """Add n_words, and _words for the texts that hold the longest word of some phrase, else an empty array."""
-    pattern = WORD.replace("\\", "\\\\")
+    words = "array_remove(split({0}, " + quoted(BETWEEN_WORDS) + "), '')"
     longest = sorted({max(p.split(), key=len) for p in [*PHRASES, *(phrase for _, _, phrase in TEMPLATES)]})
     telling = " OR ".join(f"contains(_lower, '{w}')" for w in longest)
     return docs.withColumn("_lower", F.expr("lower(text)")).selectExpr(
         *docs.columns,
-        f"CAST(coalesce(regexp_count(text, '{pattern}'), 0) AS LONG) AS n_words",
-        f"""CASE WHEN {telling} THEN regexp_extract_all(translate(text, '{_UPPER}', '{_LOWER}'), '{pattern}', 0)
+        f"CAST(coalesce(size({words.format('text')}), 0) AS LONG) AS n_words",
+        f"""CASE WHEN {telling} THEN {words.format(f"translate(text, '{_UPPER}', '{_LOWER}')")}
             ELSE CAST(array() AS ARRAY<STRING>) END AS _words""",
     )
 
