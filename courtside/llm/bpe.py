@@ -29,7 +29,7 @@ PIECES = regex.compile(
 #: A space that does not lead into a word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Pieces remembered in a task before the memory starts anew.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 300_000
 #: Stand in the working array between pieces, and where a token went into the one before it.
 END, GONE = 2**20 - 1, 2**20 - 2
 
