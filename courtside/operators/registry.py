@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.keys import key_generator, well_formed_key
-from courtside.operators.joins import broadcast_if_bounded
 
 c = F.col
 
@@ -27,12 +26,11 @@ def registered_keys(keys: DataFrame) -> DataFrame:
 def with_validity(requests: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``valid``: the request's key equals a registered key exactly.
 
-    The registry side is broadcast when its size is proven small, so the
-    request log (the largest table, with one hot key) never shuffles for it;
-    above the bound Spark shuffles and splits the hot key's partition
-    adaptively.
+    Spark broadcasts a registry that is small in bytes, so the request log
+    (the largest table, with one hot key) does not shuffle for it; else it
+    splits the hot key's partition adaptively.
     """
-    reg = broadcast_if_bounded(registered_keys(keys))
+    reg = registered_keys(keys)
     joined = requests.join(reg, requests["api_key"] == reg["_reg_key"], "left")
     return joined.withColumn("valid", c("_reg_key").isNotNull()).drop("_reg_key")
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from courtside.operators.lines import first_per_key
 
@@ -143,7 +144,8 @@ def update_by_key(
         merged.hint("rebalance", *partition_by)
         .write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     )
-    staged = spark.read.parquet(staging)
+    # A declared schema also reads a staging copy without any row.
+    staged = spark.read.schema(StructType([*schema.fields, StructField("_u_hit", BooleanType())])).parquet(staging)
     n = staged.filter(F.col("_u_hit")).count()
     replace_partitions(
         staged.drop("_u_hit").select(*[f.name for f in schema.fields]), path, partition_by

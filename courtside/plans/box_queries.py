@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside import schemas
 from courtside.functions import boxscore as bx
 from courtside.functions.names import split_player_name as split_name
 from courtside.functions.numeric import div, r2, sum0
@@ -306,7 +307,7 @@ def approx_game_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def _written_advanced(spark: SparkSession, root: str, variant: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'advanced_player_stats')}/adv_stats_player"
     write_advanced_stats(_box(spark, root), path, variant)
-    return spark.read.parquet(path).select(*ADVANCED_COLUMNS)
+    return spark.read.schema(schemas.ADVANCED_STATS).parquet(path).select(*ADVANCED_COLUMNS)
 
 
 def advanced_player_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
 from courtside.functions.boxscore import LINE_KEY, line_key_columns
 from courtside.functions.dates import parse_feed_date, season_of
 from courtside.operators import tables
-from courtside.operators.joins import broadcast_if_bounded
 from courtside.operators.lines import first_per_key, player_lines
 from courtside.operators.resolve import (
     resolve_player_id,
@@ -55,10 +54,10 @@ def first_parsed_per_key(resolved: DataFrame) -> DataFrame:
     return first_per_key(keyed, LINE_KEY, order)
 
 
-def as_box_rows(lines: DataFrame) -> DataFrame:
-    """Parsed lines in the stored box-score layout (no load sequence id)."""
+def as_box_rows(lines: DataFrame, line_id: Column) -> DataFrame:
+    """Parsed lines in the stored box-score layout under the given load sequence id."""
     return lines.select(
-        F.lit(None).cast("bigint").alias("line_id"),
+        line_id.cast("bigint").alias("line_id"),
         *BOX_OUTPUT[:-3], "player_id", "phase", "season",
         c("file_name").alias("source_file"),
         c("landed_at").alias("loaded_at"),
@@ -74,21 +73,19 @@ def merged_box_scores(stored: DataFrame, resolved: DataFrame) -> DataFrame:
     stored_keyed = stored.select("*", *line_key_columns())
     new = first_parsed_per_key(resolved).join(stored_keyed.select(*LINE_KEY), LINE_KEY, "left_anti")
     return player_lines(stored).select(*BOX_OUTPUT, "source_file").unionByName(
-        as_box_rows(new.drop(*LINE_KEY)).select(*BOX_OUTPUT, "source_file")
+        as_box_rows(new.drop(*LINE_KEY), F.lit(None)).select(*BOX_OUTPUT, "source_file")
     )
 
 
-# Most dates a single load may touch before it is split: a nightly report
-# covers one date, so even a season's backfill stays far below this.
-MAX_TOUCHED_DATES = 20_000
+def rows_of_same_dates(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored rows of the game dates that ``lines`` cover.
 
-
-def touched_dates(lines: DataFrame) -> list:
-    """The distinct game dates of ``lines`` (a bounded list, one per day)."""
-    dates = lines.select("game_date").distinct().limit(MAX_TOUCHED_DATES + 1).collect()
-    if len(dates) > MAX_TOUCHED_DATES:
-        raise ValueError(f"a load may touch at most {MAX_TOUCHED_DATES} dates; split it")
-    return [r[0] for r in dates if r[0] is not None]
+    The first and last date reach the scan as a filter; the semi-join leaves out the dates between them
+    that no line has.
+    """
+    dates = lines.select("game_date").filter(c("game_date").isNotNull()).distinct()
+    first, last = dates.agg(F.min("game_date"), F.max("game_date")).first()
+    return stored.filter(c("game_date").between(F.lit(first), F.lit(last))).join(dates, "game_date", "left_semi")
 
 
 @dataclass
@@ -132,21 +129,19 @@ def ingest_nightly(
 
     before = box.read().count()
     firsts = first_parsed_per_key(resolved)
-    # Only stored rows of the dates the reports cover can share a line key;
-    # the date list is pushed into the scan so other dates are skipped.
-    dates = touched_dates(kept)
-    stored_keys = box.read().filter(c("game_date").isin(dates)).select(*line_key_columns())
-    new = firsts.join(stored_keys, LINE_KEY, "left_anti").drop(*LINE_KEY).checkpoint()
-    added = new.count()
-    if added:
-        box.append(as_box_rows(new))
-    return LoadCounts(before, before + added)
+    # Only stored rows of the dates the reports cover can share a line key.
+    stored_keys = rows_of_same_dates(box.read(), kept).select(*line_key_columns())
+    new = firsts.join(stored_keys, LINE_KEY, "left_anti").drop(*LINE_KEY)
+    highest = box.read().agg(F.coalesce(F.max("line_id"), F.lit(0))).first()[0]
+    new = as_box_rows(new, F.monotonically_increasing_id() + highest + 1).checkpoint()
+    if new.limit(1).count():
+        box.append(new)
+    return LoadCounts(before, box.read().count())
 
 
 def stored_box_output(box: DataFrame) -> DataFrame:
     """The box-score table as a load leaves it: one row per line key."""
-    ordered = box.withColumn("line_id", F.coalesce(c("line_id"), F.lit(2**62)))
-    return player_lines(ordered).select(*BOX_OUTPUT)
+    return player_lines(box).select(*BOX_OUTPUT)
 
 
 # --------------------------------------------------------------- cumulative
@@ -173,7 +168,7 @@ def latest_cumulative_files(reports: DataFrame) -> DataFrame:
     """Each feed's latest cumulative file (landed_at, then larger file_id)."""
     files = reports.filter(c("report_kind") == rp.CUMULATIVE).select("feed", "landed_at", "file_id")
     latest = first_per_key(files, ["feed"], [c("landed_at").desc(), c("file_id").desc()])
-    return reports.join(broadcast_if_bounded(latest.select("file_id")), "file_id", "left_semi")
+    return reports.join(latest.select("file_id"), "file_id", "left_semi")
 
 
 def cumulative_lines(reports: DataFrame) -> DataFrame:
@@ -258,23 +253,16 @@ def ingest_cumulative(reports: DataFrame, roster: DataFrame, outputs: SnapshotOu
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS, "file_id")
+    return spark.read.schema(schemas.SEASON_SNAPSHOTS).parquet(path).select(*SNAPSHOT_COLUMNS, "file_id")
 
 
 # ----------------------------------------------------------- advanced stats
 
-def write_advanced_stats(box: DataFrame, path: str, variant: str = "legacy",
-                         dates: list | None = None) -> None:
-    """Recompute advanced stats and replace exactly the recomputed dates.
+def write_advanced_stats(box: DataFrame, path: str, variant: str = "legacy") -> None:
+    """Recompute the advanced stats of the given lines and replace exactly their dates.
 
-    With ``dates`` (a list of game dates) only those dates are read (the
-    filter reaches the scan) and rewritten; otherwise every date is.
     Defensive and offensive columns are written together in one job.
     """
-    if dates is not None:
-        if not dates:
-            return
-        box = box.filter(c("game_date").isin(dates))
     stats = advanced_player_stats(box, variant)
     tables.replace_partitions(stats, path, ["game_date"])
 

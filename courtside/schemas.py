@@ -110,3 +110,17 @@ PLAYOFF_DROPPED = ["ident", "scope", "roster_sts", "team_name_2"]
 
 def layout_width(layout) -> int:
     return sum(w for _, w, _ in layout)
+
+#: The advanced stats table, one row per paired player line.
+ADVANCED_STATS = (
+    "id string, game_date date, team string, opponent string, player_name string, stops double, stops_pct double, "
+    "team_def_rating double, def_rating double, game_score double, usage_rate double, eff_fg_pct double, off_rating double"
+)
+
+#: Season totals of each feed's latest cumulative report.
+SEASON_SNAPSHOTS = (
+    "feed string, phase string, scope string, ident string, team string, player_name string, player_id bigint, "
+    "games_played int, games_started int, minutes int, fg int, fga int, fg_pct double, fg3 int, fg3a int, fg3_pct double, "
+    "ft int, fta int, ft_pct double, orb int, drb int, trb int, ast int, pf int, dq int, stl int, tov int, blk int, "
+    "pts int, ppg double, high int, file_id bigint"
+)

@@ -136,7 +136,7 @@ def _typed_sql(kind: str, raw: str) -> str:
     if kind == "int":
         return f"try_cast({raw} AS INT)"
     if kind == "double":
-        return f"try_cast({raw} AS DOUBLE)"
+        return f"CASE WHEN {raw} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$' THEN try_cast({raw} AS DOUBLE) END"
     return raw
 
 

@@ -58,10 +58,8 @@ def load_batch(batch: DataFrame, batch_id: int, roster: DataFrame, box: AppendOn
         if paths.advanced is not None:
             # Every date the batch's good lines touch, new or already stored,
             # so a replayed batch still refreshes its dates.
-            touched = ingest.touched_dates(
-                ingest.parsed_nightly_lines(nightly).filter(c("reject_reason").isNull())
-            )
-            ingest.write_advanced_stats(box.read(), paths.advanced, dates=touched)
+            good = ingest.parsed_nightly_lines(nightly).filter(c("reject_reason").isNull())
+            ingest.write_advanced_stats(ingest.rows_of_same_dates(box.read(), good), paths.advanced)
     cumulative = files.filter(c("report_kind") == rp.CUMULATIVE)
     if cumulative.limit(1).count():
         ingest.ingest_cumulative(

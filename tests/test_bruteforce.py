@@ -75,6 +75,8 @@ def test_nightly_load_laws(spark, small_dir):
     first = ingest.ingest_nightly(reports, roster, box, ingest.NightlyOutputs(f"{run}/r1", f"{run}/u1"))
     second = ingest.ingest_nightly(reports, roster, box, ingest.NightlyOutputs(f"{run}/r2", f"{run}/u2"))
     assert first.added > 0 and second.added == 0
+    ids = [r[0] for r in box.read().select("line_id").collect()]
+    assert None not in ids and len(ids) == len(set(ids))
     out = ingest.stored_box_output(box.read())
     stored = read_table(spark, small_dir, "box_scores")
     # One row per line key, every stored key kept with its first stored row.

@@ -104,3 +104,10 @@ def test_scan_landed_text_files(spark):
     assert len({r["file_id"] for r in scanned}) == 2
     parsed = rp.parsed_nightly(rp.scan_report_texts(spark, folder, "L0000", "nightly")).collect()
     assert [r["reject_reason"] for r in parsed] == [None, None]
+
+
+def test_only_plain_decimals_are_numbers(spark):
+    # Made-up fields: words and suffixes that a cast would take for numbers.
+    texts = ["1.5", "-.5", "12", "NaN", "1.5f", "Infinity", "1e3", ""]
+    cast = spark.createDataFrame([(t,) for t in texts], "raw string").selectExpr(rp._typed_sql("double", "raw") + " AS n")
+    assert [r.n for r in cast.collect()] == [1.5, -0.5, 12.0, None, None, None, None, None]

@@ -11,6 +11,7 @@ from courtside import schemas
 from courtside.functions.boxscore import line_key_columns
 from courtside.operators import tables
 from courtside.operators.lines import player_lines
+from courtside.plans import box_queries
 from tests.builders import SHORT_ORDER, box_frame, box_row
 
 D1, D2 = dt.date(2023, 4, 1), dt.date(2023, 4, 2)
@@ -67,3 +68,12 @@ def test_update_by_key_never_inserts(spark):
     assert n == 1
     got = sorted((r["line_id"], r["points_scored"]) for r in spark.read.parquet(path).collect())
     assert got == [(1, 41), (2, 21)]
+    unknown = updates.where("player_id = 99")
+    assert tables.update_by_key(spark, path, schemas.BOX_SCORES, unknown, line_key_columns(),
+                                ["points_scored"], ["game_date"], f"{run}/staging-2") == 0
+
+
+def test_advanced_stats_without_a_paired_game(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    box_frame(spark, [box_row(1, D1, "AAA", "BBB", "Ames, Al", 10, stats(20))]).write.parquet(f"{run}/box_scores.parquet")
+    assert box_queries.advanced_player_stats(spark, run).count() == 0
