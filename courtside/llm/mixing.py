@@ -35,10 +35,10 @@ _SOURCE = "coalesce(concat('=', source), '')"
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, source_key, size): the number of words of each whole text."""
+    """Return (row, doc_id, source_key, size): the number of words of each whole text, and a number for each row."""
     pattern = WORD.replace("\\", "\\\\")
     size = f"CAST(coalesce(regexp_count(text, '{pattern}'), 0) AS LONG) AS size"
-    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", f"{_SOURCE} AS source_key", size)
+    return docs.selectExpr("monotonically_increasing_id() AS row", "CAST(doc_id AS LONG) AS doc_id", f"{_SOURCE} AS source_key", size)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -99,19 +99,19 @@ def schedule(targets: DataFrame) -> DataFrame:
 
 
 def source_blocks(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Return (doc_id, source_key, block, words): how many words of each document lie in each block."""
+    """Return (row, source_key, block, words): how many words of each document lie in each block."""
     mixed = sizes.where("size > 0").withColumn("_hash", F.expr(f"xxhash64(doc_id, {seed})"))
     mixed = mixed.withColumn("_range", F.expr(f"pmod(_hash, {RANGES})"))
     totals = mixed.groupBy("source_key", "_range").agg(F.sum("size").alias("n"))
     offset = F.sum("n").over(Window.partitionBy("source_key").orderBy("_range")) - F.col("n")
     totals = totals.withColumn("offset", offset).drop("n")
-    within = Window.partitionBy("source_key", "_range").orderBy("_hash", "doc_id", "size")
+    within = Window.partitionBy("source_key", "_range").orderBy("_hash", "doc_id", "size", "row")
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = (
         mixed.withColumn("_end", F.sum("size").over(within))
         .join(totals, ["source_key", "_range"])
         .join(targets.select("source_key", "source_size", "blocks"), "source_key")
-        .selectExpr("doc_id", "source_key", "blocks", "source_size", "offset + _end - size AS first", "offset + _end AS last")
+        .selectExpr("row", "source_key", "blocks", "source_size", "offset + _end - size AS first", "offset + _end AS last")
     )
     # Block b holds the words from ceil(b * source_size / blocks) up to the next block's first.
     pieces = spans.selectExpr(
@@ -119,26 +119,26 @@ def source_blocks(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
     )
     ceiling = "(({0}) * source_size + blocks - 1) div blocks"
     start, end = ceiling.format("block"), ceiling.format("block + 1")
-    return pieces.selectExpr("doc_id", "source_key", "block", f"least(last, {end}) - greatest(first, {start}) AS words")
+    return pieces.selectExpr("row", "source_key", "block", f"least(last, {end}) - greatest(first, {start}) AS words")
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """Return (doc_id, size, source_size, target, taken) for each document.
 
     ``taken`` counts the words that the schedule takes from the document, repeats included; it never
-    exceeds MAX_REPEATS times its size. A doc_id that repeats is taken as one document in each of its rows.
+    exceeds MAX_REPEATS times its size. Rows that share a doc_id, or have none, are documents of their own.
     """
-    sizes = document_sizes(docs).checkpoint()
+    sizes = document_sizes(docs).checkpoint()  # which also settles the row numbers
     targets = source_targets(sizes).checkpoint()
     uses = schedule(targets).groupBy("source_key", "block").agg(F.count("*").alias("uses"))
     taken = (
         source_blocks(sizes, targets)
         .join(uses, ["source_key", "block"])
-        .groupBy("doc_id", "source_key")
+        .groupBy("row")
         .agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
     )
     return (
         sizes.join(targets, "source_key")
-        .join(taken, ["doc_id", "source_key"], "left")
+        .join(taken, "row", "left")
         .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0L) AS taken")
     )
