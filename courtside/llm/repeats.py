@@ -5,8 +5,8 @@ smaller doc_id is removed. Comparing all documents with all automata would cost
 so each text only meets the automata of texts that share something with it:
 
 1. ``anchors``: in each window, the run of ``RUN`` words with the smallest hash. Equal windows have equal anchors.
-2. An anchor that several documents hold belongs to the smallest doc_id among them. The stretches around
-   such anchors are cut out, and sent to the anchor's owner.
+2. An anchor that several documents hold belongs to the smallest doc_id among them. The windows that such an
+   anchor stands for are cut out, and sent to the anchor's owner.
 3. ``match_pieces``: the owner's stretches become a suffix automaton. The other documents' stretches stream
    through it, which gives the longest match ending at each word, and so the windows that the owner holds.
 4. Windows that the owner lacks may still repeat among the others. Few are left, mostly at the edges of
@@ -23,14 +23,14 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.text import map_rows
 
 WINDOW = 50
 RUN = 16
-ANCHORS_A_PART = 2_000
+ANCHORS_A_PART = 16_000
 #: Words of the owner in one automaton; longer texts are searched in blocks.
 WORDS_AN_AUTOMATON = 100_000
 
@@ -43,10 +43,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def anchors_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of a text; none if it is shorter than a window."""
+def anchors_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and hash of each anchor of a text; none if it is shorter than a window.
+
+    An anchor stands for the consecutive windows in which it has the smallest hash.
+    """
     if len(words) < WINDOW:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
     digest = xxhash.xxh3_64_intdigest
     hashes = np.array([digest(w) for w in words], dtype=np.uint64)
     # A run's hash is a polynomial in its words' hashes modulo 2**64, a difference of two running sums.
@@ -56,26 +59,23 @@ def anchors_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     runs ^= runs >> np.uint64(32)
     windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW - RUN + 1)
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places, runs[places]
+    places, first, count = np.unique(windows.argmin(axis=1) + np.arange(len(windows)), return_index=True, return_counts=True)
+    return first, count, runs[places]
 
 
 def anchors(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, place, anchor) for all anchors of all documents."""
+    """Return (doc_id, first, count, anchor) for all anchors of all documents."""
 
     def start():
         def run(batch: pa.RecordBatch) -> dict:
-            ids, places, hashes = [], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                at, found = anchors_of(words_of(text))
-                ids += [doc_id] * len(at)
-                places.append(at)
-                hashes.append(found)
-            return {"doc_id": ids, "place": np.concatenate(places), "anchor": np.concatenate(hashes).view(np.int64)}
+            found = [anchors_of(words_of(text)) for text in batch.column("text").to_pylist()]
+            first, count, hashes = (np.concatenate(column) for column in zip(*found))
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
+            return {"doc_id": ids, "first": first, "count": count, "anchor": hashes.view(np.int64)}
 
         return run
 
-    return map_rows(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), start, "doc_id long, place int, anchor long")
+    return map_rows(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), start, "doc_id long, first int, count int, anchor long")
 
 
 class SuffixAutomaton:
@@ -129,40 +129,40 @@ class SuffixAutomaton:
 
 
 def cut_pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Return (owner, doc_id, first, words): the stretches of each document around anchors of the same owner."""
-    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("owner", "place")).alias("marks"))
+    """Return (owner, parts, doc_id, first, words): the stretches of each document that hold windows of one owner's anchors."""
+    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("owner", "first", "count", "parts")).alias("marks"))
 
     def start():
         def run(batch: pa.RecordBatch) -> dict:
-            out = {"owner": [], "doc_id": [], "first": [], "words": []}
+            out = {"owner": [], "parts": [], "doc_id": [], "first": [], "words": []}
             for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
                 words = words_of(text)
-                marks = sorted((m["owner"], m["place"]) for m in marks)
-                for owner, own in itertools.groupby(marks, key=lambda m: m[0]):
+                marks = sorted((m["owner"], m["first"], m["count"], m["parts"]) for m in marks)
+                for (owner, parts), own in itertools.groupby(marks, key=lambda m: (m[0], m[3])):
                     spans: list[list[int]] = []
-                    for _, place in own:
-                        low, high = max(0, place + RUN - WINDOW), min(len(words), place + WINDOW)
-                        if spans and low <= spans[-1][1]:
-                            spans[-1][1] = high
+                    for _, first, count, _ in own:
+                        if spans and first <= spans[-1][1]:
+                            spans[-1][1] = max(spans[-1][1], first + count)
                         else:
-                            spans.append([low, high])
+                            spans.append([first, first + count])
                     for low, high in spans:
-                        for column, value in zip(out.values(), (owner, doc_id, low, b" ".join(words[low:high]))):
+                        piece = b" ".join(words[low : high - 1 + WINDOW])
+                        for column, value in zip(out.values(), (owner, parts, doc_id, low, piece)):
                             column.append(value)
             return out
 
         return run
 
-    return map_rows(docs.join(by_doc, "doc_id"), start, "owner long, doc_id long, first int, words binary")
+    return map_rows(docs.join(by_doc, "doc_id"), start, "owner long, parts long, doc_id long, first int, words binary")
 
 
-def match_pieces(pieces: DataFrame, shared: DataFrame) -> DataFrame:
+def match_pieces(pieces: DataFrame) -> DataFrame:
     """Return (doc_id, first, last, window): runs of window starts that the owner holds, and windows that it lacks.
 
-    ``window`` is NULL for the former and the window's hash for the latter.
+    ``window`` is NULL for the former and the window's hash for the latter. The owner's own stretches go to
+    each of its parts, another document's to one of them.
     """
-    parts = shared.groupBy("owner").agg(F.expr(f"count(*) div {ANCHORS_A_PART} + 1").alias("parts"))
-    dealt = pieces.join(parts, "owner").selectExpr(
+    dealt = pieces.selectExpr(
         "owner",
         "explode(if(doc_id = owner, sequence(0L, parts - 1), array(pmod(xxhash64(doc_id), parts)))) AS part",
         "doc_id",
@@ -211,13 +211,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     marked = anchors(docs)  # computed twice: reading the texts again takes less than keeping all anchors
     owners = (
         marked.groupBy("anchor")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"), F.count("*").alias("n"))
         .where("latest > owner")
-        .drop("latest")
+        .withColumn("parts", F.sum("n").over(Window.partitionBy("owner")))  # no more rows than one text has anchors
+        .selectExpr("anchor", "owner", f"parts div {ANCHORS_A_PART} + 1 AS parts")
         .checkpoint()  # a plain table on this side lets Spark split the partition of a very common anchor
     )
-    shared = marked.join(owners, "anchor").select("doc_id", "place", "owner").checkpoint()
-    found = match_pieces(cut_pieces(docs, shared), shared).checkpoint()
+    found = match_pieces(cut_pieces(docs, marked.join(owners, "anchor"))).checkpoint()
     left = found.where("window IS NOT NULL")
     earliest = left.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     again = left.join(earliest.where("latest > earliest"), "window").where("doc_id > earliest")
