@@ -30,7 +30,7 @@ from courtside.llm.text import map_rows
 
 WINDOW = 50
 RUN = 16
-ANCHORS_A_PART = 16_000
+ANCHORS_A_PART = 4_000
 #: Words of the owner in one automaton; longer texts are searched in blocks.
 WORDS_AN_AUTOMATON = 100_000
 
