@@ -3,7 +3,8 @@
 Feed names are printed ``Last[ Suffix], First``. Lookups compare names the
 way the roster database did: case and accents are ignored, every other
 character (spaces included) counts. Spark's ``UNICODE_CI_AI`` collation
-gives exactly that, and a collated key still plans as a hash join.
+gives exactly that. A collated key that is a column of its own can join by
+hash; a cast inside the join condition cannot.
 """
 
 from __future__ import annotations

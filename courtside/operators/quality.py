@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ def duplicate_loads(box: DataFrame) -> DataFrame:
 
 _OTHER_STATS = [s for s in BOX_STATS if s not in ("games_played", "minutes_played")]
 
-# Rules a stored row can break, as SQL predicates. A rule that evaluates to
-# NULL (because of NULL stats) is not broken.
+# Rules a stored row can break, as SQL predicates. A rule that reads a NULL
+# stat is not broken, whatever its other stats say.
 CHECK_RULES = {
     "rebounds": "total_rebounds <> offensive_rebounds + defensive_rebounds",
     "points": "points_scored <> 2 * field_goals + 3 * three_point_field_goals + free_throws",
@@ -48,9 +50,14 @@ CHECK_RULES = {
 }
 
 
+def _all_known(predicate: str) -> str:
+    """SQL text: no stat that the predicate reads is NULL."""
+    return " AND ".join(f"{s} IS NOT NULL" for s in BOX_STATS if re.search(rf"\b{s}\b", predicate))
+
+
 def box_score_checks(box: DataFrame) -> DataFrame:
     """One row per (line_id, rule) a stored row breaks."""
     flags = ", ".join(
-        f"CASE WHEN coalesce({pred}, FALSE) THEN '{name}' END" for name, pred in CHECK_RULES.items()
+        f"CASE WHEN ({pred}) AND {_all_known(pred)} THEN '{name}' END" for name, pred in CHECK_RULES.items()
     )
     return box.selectExpr("line_id", f"explode(array_compact(array({flags}))) AS rule")

@@ -3,9 +3,8 @@
 Names match the way the roster database compared them: case and accents
 are ignored (``UNICODE_CI_AI``), every other character counts. The roster
 is reduced to one row per collated name (the smallest active id) before the
-join, so namesakes never multiply lines. Spark 4.1 plans a join on
-collated keys as a sort-merge join (both sides shuffled on the collated
-key) and ignores broadcast hints for it; the exact comparison is kept.
+join, so namesakes never multiply lines. The collated keys are columns
+before the join, which lets Spark broadcast a roster that is small in bytes.
 """
 
 from __future__ import annotations
@@ -48,16 +47,12 @@ def with_name_keys(lines: DataFrame, name: str = "player_name") -> DataFrame:
 
 def resolve_player_id(lines: DataFrame, roster: DataFrame, name: str = "player_name") -> DataFrame:
     """Add first_key, last_key and player_id (-1 when no active player matches)."""
-    keyed = with_name_keys(lines, name)
+    keyed = with_name_keys(lines, name).withColumns({"l_first": name_key("first_key"), "l_last": name_key("last_key")})
     idx = first_last_index(roster)
-    joined = keyed.join(
-        idx,
-        (name_key("first_key") == c("r_first")) & (name_key("last_key") == c("r_last")),
-        "left",
-    )
+    joined = keyed.join(idx, (c("l_first") == c("r_first")) & (c("l_last") == c("r_last")), "left")
     return joined.withColumn(
         "player_id", F.coalesce(c("r_id"), F.lit(UNMATCHED_PLAYER).cast("bigint"))
-    ).drop("r_first", "r_last", "r_id")
+    ).drop("l_first", "l_last", "r_first", "r_last", "r_id")
 
 
 def resolve_player_id_fallback(rows: DataFrame, roster: DataFrame, name: str = "name_team") -> DataFrame:
@@ -70,18 +65,20 @@ def resolve_player_id_fallback(rows: DataFrame, roster: DataFrame, name: str = "
         "full_name": full_name,
         "fallback_first": fallback_first,
         "fallback_last": fallback_last,
+    }).withColumns({
+        "l_full": name_key("full_name"),
+        "l_first": name_key("fallback_first"),
+        "l_last": name_key("fallback_last"),
     })
     by_full = full_name_index(roster)
     by_parts = first_last_index(roster)
-    joined = keyed.join(by_full, name_key("full_name") == c("r_full"), "left").join(
-        by_parts,
-        (name_key("fallback_first") == c("r_first")) & (name_key("fallback_last") == c("r_last")),
-        "left",
+    joined = keyed.join(by_full, c("l_full") == c("r_full"), "left").join(
+        by_parts, (c("l_first") == c("r_first")) & (c("l_last") == c("r_last")), "left"
     )
     return joined.withColumn(
         "player_id",
         F.coalesce(c("r_full_id"), c("r_id"), F.lit(UNMATCHED_PLAYER).cast("bigint")),
-    ).drop("r_full", "r_full_id", "r_first", "r_last", "r_id")
+    ).drop("l_full", "l_first", "l_last", "r_full", "r_full_id", "r_first", "r_last", "r_id")
 
 
 def unmatched_players(resolved: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
@@ -40,9 +40,18 @@ def request_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -
 
 
 def _event_time(df: DataFrame, lateness: str) -> DataFrame:
-    # Watermarks need TIMESTAMP; the log's wall-clock TIMESTAMP_NTZ converts
-    # in the session time zone and converts back for output.
-    return df.withColumn("_event", c("requested_at").cast("timestamp")).withWatermark("_event", lateness)
+    # Watermarks need TIMESTAMP. The log's wall clock is read as UTC, whatever the session's time zone,
+    # so that windows are clock hours and no hour is skipped or repeated.
+    seconds = "unix_date(CAST(requested_at AS DATE)) * 86400L + hour(requested_at) * 3600 + minute(requested_at) * 60"
+    event = F.expr(f"timestamp_seconds({seconds} + second(requested_at))")
+    return df.withColumn("_event", event).withWatermark("_event", lateness)
+
+
+def _clock_hour(window: str) -> Column:
+    """The start of a window as the wall clock showed it."""
+    start = f"unix_seconds({window}.start)"
+    day = f"CAST(date_from_unix_date(CAST({start} div 86400 AS INT)) AS TIMESTAMP_NTZ)"
+    return F.expr(f"{day} + make_dt_interval(0, CAST({start} % 86400 div 3600 AS INT))")
 
 
 def hourly_validity_counts(validated: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -54,7 +63,7 @@ def hourly_validity_counts(validated: DataFrame, lateness: str = DEFAULT_LATENES
             F.count(F.when(c("valid"), 1)).alias("n_valid"),
             F.count(F.when(~c("valid"), 1)).alias("n_invalid"),
         )
-        .select(c("w.start").cast("timestamp_ntz").alias("hour"), "route", "n_valid", "n_invalid")
+        .select(_clock_hour("w").alias("hour"), "route", "n_valid", "n_invalid")
     )
 
 
@@ -64,7 +73,7 @@ def hourly_key_usage(validated: DataFrame, lateness: str = DEFAULT_LATENESS) ->
         _event_time(validated.filter(c("valid")), lateness)
         .groupBy(F.window("_event", WINDOW).alias("w"), "api_key")
         .agg(F.count(F.lit(1)).alias("n_requests"))
-        .select(c("w.start").cast("timestamp_ntz").alias("window_start"), "api_key", "n_requests")
+        .select(_clock_hour("w").alias("window_start"), "api_key", "n_requests")
     )
 
 

@@ -6,6 +6,8 @@ import datetime as dt
 import tempfile
 import time
 
+import pytest
+
 from courtside import schemas
 from courtside.streaming import requests as streams
 from tests.test_registry import keys
@@ -41,6 +43,23 @@ def test_late_rows_count_in_their_hour_across_restarts(spark):
     }
 
 
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_windows_are_clock_hours_in_any_time_zone(spark, zone):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = streams.StreamPaths(source=f"{run}/land", checkpoint=f"{run}/ck", sink=f"{run}/sink")
+    # 02:15 and 02:45 on a night when New York's clocks skip that hour.
+    at = dt.datetime(2025, 3, 9, 2, 15)
+    land(spark, paths.source, [req(1, at, "a1b2c3"), req(2, at + dt.timedelta(minutes=30), "a1b2c3")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        streams.run_key_usage(spark, keys(spark), paths)
+        got = [tuple(r) for r in streams.key_usage_table(spark, paths.sink).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(dt.datetime(2025, 3, 9, 2), "a1b2c3", 2)]
+
+
 def test_key_usage_windows(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     paths = streams.StreamPaths(source=f"{run}/land", checkpoint=f"{run}/ck", sink=f"{run}/sink")
