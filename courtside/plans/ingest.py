@@ -237,10 +237,14 @@ def ingest_cumulative(reports: DataFrame, roster: DataFrame, outputs: SnapshotOu
     """Replace each landed feed's snapshot (both phases) with its latest file.
 
     The snapshot table is partitioned by feed, so a feed's partition is
-    replaced whole (no stale playoff or regular rows survive) while feeds
-    without a new file stay untouched.
+    replaced whole while feeds without a new file stay untouched. Beside the
+    totals, a feed holds one row without a phase that names its file: it
+    replaces old totals even when the file has no good line, and tells a
+    later load which files are older than what the feed holds.
     """
-    rows, rejected = snapshot_rows(latest_cumulative_files(reports), roster)
+    latest = latest_cumulative_files(reports)
+    files = not_superseded(latest, outputs.snapshots).checkpoint()
+    rows, rejected = snapshot_rows(latest.join(files.select("file_id"), "file_id", "left_semi"), roster)
     rows = rows.checkpoint()
     rejected.write.mode("overwrite").parquet(outputs.rejects)
     (
@@ -249,11 +253,25 @@ def ingest_cumulative(reports: DataFrame, roster: DataFrame, outputs: SnapshotOu
         .agg(F.count(F.lit(1)).alias("n_lines"))
         .write.mode("overwrite").parquet(outputs.unmatched)
     )
-    tables.replace_partitions(rows, outputs.snapshots, ["feed"])
+    named = rows.withColumn("landed_at", F.lit(None).cast("timestamp_ntz")).unionByName(files, allowMissingColumns=True)
+    tables.replace_partitions(named, outputs.snapshots, ["feed"])
+
+
+def not_superseded(files: DataFrame, snapshots: str) -> DataFrame:
+    """(feed, file_id, landed_at) of the files that are no older than the one their feed holds."""
+    stored = tables.AppendOnlyTable(files.sparkSession, schemas.SEASON_SNAPSHOTS, appended=snapshots).read()
+    held = stored.filter(c("phase").isNull()).select("feed", F.struct("landed_at", "file_id").alias("held"))
+    return (
+        files.select("feed", "file_id", "landed_at")
+        .join(held, "feed", "left")
+        .filter(c("held").isNull() | (F.struct("landed_at", "file_id") >= c("held")))
+        .drop("held")
+    )
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.SEASON_SNAPSHOTS).parquet(path).select(*SNAPSHOT_COLUMNS, "file_id")
+    stored = spark.read.schema(schemas.SEASON_SNAPSHOTS).parquet(path)
+    return stored.filter(c("phase").isNotNull()).select(*SNAPSHOT_COLUMNS, "file_id")
 
 
 # ----------------------------------------------------------- advanced stats

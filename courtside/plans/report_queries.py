@@ -7,7 +7,7 @@ checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
@@ -218,24 +218,8 @@ def accrued_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
-    """Load cumulative files one by one in landing order; report what each feed holds.
-
-    Files are loaded in rounds: round k holds each feed's k-th file, so feeds
-    load in parallel while every feed sees its files in order. Each round
-    replaces the feed partitions it touches.
-    """
-    reports = _reports(spark, root)
-    roster = _roster(spark, root)
-    run = new_run_dir(spark, "snapshot_replace")
-    cum = reports.filter(c("report_kind") == rp.CUMULATIVE)
-    order = Window.partitionBy("feed").orderBy("landed_at", "file_id")
-    rounds = cum.select("file_id", "feed", "landed_at").withColumn("round", F.row_number().over(order))
-    n_rounds = rounds.agg(F.max("round")).first()[0] or 0
-    path = f"{run}/snapshots"
-    for k in range(1, n_rounds + 1):
-        files = reports.join(rounds.filter(c("round") == k).select("file_id"), "file_id", "left_semi")
-        rows, _ = ingest.snapshot_rows(files, roster)
-        tables.replace_partitions(rows, path, ["feed"])
+    """What each feed holds after its cumulative files have landed: its latest file's rows and nothing older."""
+    path = _run_cumulative(spark, root)
     snaps = ingest.read_snapshots(spark, path)
     return snaps.groupBy("feed", "phase").agg(
         F.max("file_id").alias("file_id"), F.count(F.lit(1)).alias("n_rows")

@@ -122,5 +122,5 @@ SEASON_SNAPSHOTS = (
     "feed string, phase string, scope string, ident string, team string, player_name string, player_id bigint, "
     "games_played int, games_started int, minutes int, fg int, fga int, fg_pct double, fg3 int, fg3a int, fg3_pct double, "
     "ft int, fta int, ft_pct double, orb int, drb int, trb int, ast int, pf int, dq int, stl int, tov int, blk int, "
-    "pts int, ppg double, high int, file_id bigint"
+    "pts int, ppg double, high int, file_id bigint, landed_at timestamp_ntz"
 )
