@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix, encode.
 
-Each stage takes (spark, docs, tables_dir) and returns a DataFrame; all but the last return the columns of
-the documents table. ``run`` writes each stage's result as Parquet and reads it again for the next stage.
+Each stage takes (spark, docs, tables_dir) and returns a DataFrame; all but the last return the columns that
+they are given. ``run`` writes each stage's result as Parquet and reads it again for the next stage.
+
+Rows are told apart by doc_id and text, so rows without a doc_id, and different texts under one doc_id, are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -13,28 +16,43 @@ from pyspark.sql import functions as F
 
 from courtside.llm import bpe, mixing, near_duplicates, quality, secrets
 from courtside.llm.text import documents
+from courtside.operators.lines import first_per_key
 from courtside.workspace import new_run_dir
 
 SHINGLE_WORDS = 3
 
 
+#: Tells rows apart; rows without a doc_id get the lowest number.
+ROW_KEY = ("coalesce(CAST(doc_id AS LONG), -9223372036854775808) AS id", "{text_hash} AS text_hash")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows as one column, whatever their columns are called, beside their key."""
+    return docs.select(*(F.expr(k.format(text_hash="xxhash64(text)")) for k in ROW_KEY), F.struct("*").alias("row"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    measured = quality.text_measures(docs)
+    measured = quality.text_measures(docs.select("text", "lang", F.struct("*").alias("row")))
     references = quality.language_references(measured).checkpoint()
-    return quality.judge(measured, references).where("kept").select(*docs.columns)
+    return quality.judge(measured, references).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates; of repeated rows, one stays."""
     groups = near_duplicates.near_duplicate_groups(docs, SHINGLE_WORDS)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    # Only groups without any doc_id lack a name; their texts share a fingerprint.
+    name = F.expr("struct(component_id, if(component_id IS NULL, simhash, 0L))")
+    first = F.min(F.expr("struct(doc_id IS NULL, doc_id, text_hash)")).alias("first")
+    staying = groups.groupBy(name.alias("name")).agg(first).select("first.*")
+    staying = staying.selectExpr(*(k.format(text_hash="text_hash") for k in ROW_KEY))
+    kept = _keyed(docs).join(staying, ["id", "text_hash"], "left_semi")
+    return first_per_key(kept, ["id", "text_hash"], ["row.lang", "row.source"]).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,9 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A document stays as often as the mix takes its words, rounded to whole documents.
     """
-    times = mixing.mix(docs).where("size > 0").groupBy("doc_id").agg(F.max(F.expr("round(taken / size)")).cast("int").alias("_times"))
-    kept = docs.join(times.where("_times > 0"), "doc_id")
-    return kept.withColumn("_copy", F.expr("explode(sequence(1, _times))")).select(*docs.columns)
+    mixed = mixing.mix(docs).where("size > 0").selectExpr(*(k.format(text_hash="text_hash") for k in ROW_KEY), "taken", "size")
+    times = mixed.groupBy("id", "text_hash").agg(F.expr("CAST(round(sum(taken) / sum(size)) AS INT) AS times"))
+    kept = _keyed(docs).join(times.where("times > 0"), ["id", "text_hash"])
+    return kept.select("row", F.expr("explode(sequence(1, times))")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -74,8 +74,10 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
     Rows are cut into key ranges of about equal row counts, several for each shuffle partition, so no task
     sees the whole order. The first row of each range also goes to the range before it. NULL keys come
-    first; rows that share a key follow each other in any fixed order of the given columns.
+    first; rows that share a key follow each other in any fixed order of the given columns. Columns that have
+    the new names already give way.
     """
+    docs = docs.drop(*(f"next_{c}" for c in columns))
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))))

@@ -92,8 +92,10 @@ def license_scan(docs: DataFrame) -> DataFrame:
     """Add n_words, places and matches to the documents.
 
     ``places`` lists (start, label) of every phrase of PHRASES, ``matches`` lists (start, label, score) of
-    every template that stands at a start with a score of MIN_AGREEMENT or more.
+    every template that stands at a start with a score of MIN_AGREEMENT or more. Columns of the documents
+    with these names give way.
     """
+    docs = docs.drop("n_words", "places", "matches")
     by_rarity = words_by_rarity(docs)
     index = _index()
     opening = _array(dict.fromkeys(phrase.split()[0] for phrase in PHRASES))

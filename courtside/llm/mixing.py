@@ -35,10 +35,11 @@ _SOURCE = "coalesce(concat('=', source), '')"
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Return (row, doc_id, source_key, size): the number of words of each whole text, and a number for each row."""
+    """Return (row, doc_id, text_hash, source_key, size): the words of each whole text, counted, and a number for each row."""
     pattern = WORD.replace("\\", "\\\\")
     size = f"CAST(coalesce(regexp_count(text, '{pattern}'), 0) AS LONG) AS size"
-    return docs.selectExpr("monotonically_increasing_id() AS row", "CAST(doc_id AS LONG) AS doc_id", f"{_SOURCE} AS source_key", size)
+    names = ("monotonically_increasing_id() AS row", "CAST(doc_id AS LONG) AS doc_id", "xxhash64(text) AS text_hash")
+    return docs.selectExpr(*names, f"{_SOURCE} AS source_key", size)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def source_blocks(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, size, source_size, target, taken) for each document.
+    """Return (doc_id, size, source_size, target, taken, text_hash) for each document.
 
     ``taken`` counts the words that the schedule takes from the document, repeats included; it never
     exceeds MAX_REPEATS times its size. Rows that share a doc_id, or have none, are documents of their own.
@@ -140,5 +141,5 @@ def mix(docs: DataFrame) -> DataFrame:
     return (
         sizes.join(targets, "source_key")
         .join(taken, "row", "left")
-        .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0L) AS taken")
+        .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0L) AS taken", "text_hash")
     )

@@ -54,16 +54,18 @@ def simhash_of(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Return (doc_id, simhash): the fingerprint as a signed 64-bit number."""
+    """Return (doc_id, text_hash, simhash): a plain hash of the text, and the fingerprint as a signed 64-bit number."""
 
     def start():
         def run(batch: pa.RecordBatch) -> dict:
             found = [simhash_of(text, shingle_words) for text in batch.column("text").to_pylist()]
-            return {"doc_id": batch.column("doc_id"), "simhash": np.array(found, dtype=np.uint64).view(np.int64)}
+            prints = np.array(found, dtype=np.uint64).view(np.int64)
+            return {"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "simhash": prints}
 
         return run
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), start, "doc_id long, simhash long")
+    texts = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text", "xxhash64(text) AS text_hash")
+    return map_rows(texts, start, "doc_id long, text_hash long, simhash long")
 
 
 def crowded(nodes: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def links(nodes: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Return (doc_id, simhash, component_id): documents connected through links of at most two bits.
+    """Return (doc_id, text_hash, simhash, component_id): documents connected through links of at most two bits.
 
     component_id is the smallest doc_id of the group. Texts without words have fingerprint 0 and form a
     group like others. Repeated doc_ids stay as separate rows; a NULL doc_id groups but never names a group.
@@ -107,4 +109,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     nodes = hashed.groupBy("simhash").agg(F.min("doc_id").alias("node")).repartition(tasks, "simhash").checkpoint()
     groups = connected_components(links(crowded(nodes.where("node IS NOT NULL"))))
     named = nodes.join(groups, "node", "left").selectExpr("simhash", "coalesce(component, node) AS component_id")
-    return hashed.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    return hashed.join(named, "simhash").select("doc_id", "text_hash", "simhash", "component_id")

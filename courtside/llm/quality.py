@@ -34,6 +34,12 @@ MIN_COMMON_WORDS = 30
 MAX_CHARACTER_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.6
 
+#: Columns that the rules add. Columns of the documents with these names give way.
+ADDED = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "common",
+    "base_failed", "character_distance", "word_distance", "diverges", "kept",
+)
+
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Add the counts, all long, and the histograms ``characters`` and ``common``.
@@ -42,6 +48,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     equal an earlier line) and n_repeat_words (words inside three-word windows that occur at least twice).
     To find the windows, their hashes are sorted within the row, if any repeats; no row leaves its task.
     """
+    docs = docs.drop(*ADDED)
     text = "coalesce(text, '')"
     words = f"split(btrim({text}, ' \\t\\n\\u000B\\f\\r'), {quoted(SPACE)})"
     hashes = "transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) -> xxhash64(w, words[i + 1], words[i + 2]))"

@@ -106,7 +106,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from every document."""
-    return mixing.mix(documents(spark, tables_dir))
+    return mixing.mix(documents(spark, tables_dir)).drop("text_hash")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
