@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def iso_date(c) -> Column:
     return F.date_format(col(c), "yyyy-MM-dd")
 
 
+def in_season(date_col, season: int) -> Column:
+    """Whether a date lies in a season, as a range that scans can filter by."""
+    return col(date_col).between(F.lit(dt.date(season, 10, 1)), F.lit(dt.date(season + 1, 9, 30)))
+
+
 def season_of(date_col) -> Column:
     """The year a season starts, rolling over on 1 October."""
     d = col(date_col)

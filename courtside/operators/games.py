@@ -64,6 +64,21 @@ def one_sided_games(lines: DataFrame) -> DataFrame:
     )
 
 
+def feed_coverage(box: DataFrame) -> DataFrame:
+    """Games per (feed, game_date), and how many have lines of both teams.
+
+    The feed is the folder of the file that a line came from. Repeated loads of a line change nothing.
+    """
+    sides = box.selectExpr(
+        "substring_index(source_file, '/', 1) AS feed", "game_date", "team",
+        "least(team, opponent) AS one", "greatest(team, opponent) AS other",
+    )
+    by_game = sides.groupBy("feed", "game_date", "one", "other").agg(F.expr("min(team) < max(team) AS complete"))
+    return by_game.groupBy("feed", "game_date").agg(
+        F.count(F.lit(1)).alias("n_games"), F.count_if("complete").alias("n_complete")
+    )
+
+
 LINE_STATS = ["mp", "made", "att", "fg", "fga", "fg3", "fg3a", "ft", "fta", "orb", "drb",
               "ast", "pf", "stl", "tov", "blk", "pts"]
 

@@ -26,6 +26,11 @@ SHORT_STATS = {
     "pts": "points_scored",
 }
 
+# The stored columns that metrics need.
+METRIC_COLUMNS = [
+    "game_date", "team", "opponent", "phase", "season", "position", "player_name", "player_id", *SHORT_STATS.values(),
+]
+
 
 def first_per_key(df: DataFrame, key: list, order: list) -> DataFrame:
     """Keep the first row of each key by ``order``.

@@ -146,3 +146,33 @@ def team_game_log(pairs_with_poss: DataFrame) -> DataFrame:
         "100D * try_divide(t_pts, game_poss) AS off_rtg",
         "100D * try_divide(o_pts, game_poss) AS def_rtg",
     ).selectExpr("*", "off_rtg - def_rtg AS net_rtg")
+
+
+REST_DAYS = 4
+
+
+def rest_day_ratings(pairs_with_poss: DataFrame, team_totals: DataFrame) -> DataFrame:
+    """Ratings per (season, team, days_since): days since the team's previous game of the season.
+
+    ``REST_DAYS`` stands for that many days or more, NULL for the season's first game. Games whose opponent
+    has no lines have no ratings but count as previous games.
+    """
+    dates = team_totals.select("game_date", "team", season_of("game_date").alias("season")).distinct()
+    previous = F.lag("game_date").over(Window.partitionBy("team", "season").orderBy("game_date"))
+    gap = F.date_diff("game_date", previous)
+    rest = dates.withColumn("days_since", F.when(gap.isNotNull(), F.least(gap, F.lit(REST_DAYS))))
+    agg = (
+        pairs_with_poss.filter(c("game_poss").isNotNull())
+        .join(rest, ["game_date", "team"])
+        .groupBy("season", "team", "days_since")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.sum("t_pts").alias("_for"),
+            F.sum("o_pts").alias("_against"),
+            F.sum("game_poss").alias("_poss"),
+        )
+    )
+    return agg.select(
+        "season", "team", "days_since", "games",
+        (100 * div("_for", "_poss")).alias("off_rtg"), (100 * div("_against", "_poss")).alias("def_rtg"),
+    )

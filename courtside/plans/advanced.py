@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators import games, metrics
-from courtside.operators.lines import player_lines
+from courtside.operators.lines import METRIC_COLUMNS, player_lines
 
 ADVANCED_COLUMNS = [
     "id", "game_date", "team", "opponent", "player_name", "stops", "stops_pct",
@@ -31,7 +31,18 @@ class GameFrames:
 
     @classmethod
     def from_box_scores(cls, box: DataFrame, fg_includes_threes: bool = False) -> "GameFrames":
-        lines = player_lines(box)
+        return cls.from_lines(player_lines(box), fg_includes_threes)
+
+    @classmethod
+    def settled(cls, box: DataFrame, fg_includes_threes: bool = False) -> "GameFrames":
+        """The same stages over lines that are deduplicated once and written to the checkpoint folder.
+
+        Player metrics read the lines three times: for a team's totals, its opponent's, and the lines themselves.
+        """
+        return cls.from_lines(player_lines(box).select(*METRIC_COLUMNS).checkpoint(), fg_includes_threes)
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, fg_includes_threes: bool = False) -> "GameFrames":
         totals = games.team_game_totals(lines, fg_includes_threes)
         return cls(lines, totals, games.team_opponent_pairing(totals), fg_includes_threes)
 
@@ -49,7 +60,7 @@ class GameFrames:
 def advanced_player_stats(box: DataFrame, variant: str = metrics.LEGACY,
                           fg_includes_threes: bool = False) -> DataFrame:
     """One row per paired player line with defensive and offensive columns together."""
-    m = GameFrames.from_box_scores(box, fg_includes_threes).player_metrics(variant)
+    m = GameFrames.settled(box, fg_includes_threes).player_metrics(variant)
     return m.select(
         "id", "game_date", "team", "opponent", "player_name", "stops",
         F.col("stop_pct").alias("stops_pct"), "team_def_rating", "def_rating",

@@ -131,7 +131,7 @@ _PLAYER_ID_COLS = ["id", "game_date", "team", "opponent", "player_name"]
 
 
 def _player_metrics(spark: SparkSession, root: str, variant: str = metrics.LEGACY) -> DataFrame:
-    return _frames(spark, root).player_metrics(variant)
+    return GameFrames.settled(_box(spark, root)).player_metrics(variant)
 
 
 def defensive_stops(spark: SparkSession, root: str) -> DataFrame:
@@ -250,6 +250,30 @@ def nightly_stats(spark: SparkSession, root: str, game_date: str = NIGHTLY_DATE)
     )
 
 
+def player_line_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Every player line with its percentages, assist ratio and double-digit count beside its stats."""
+    return player_lines(_box(spark, root)).select(
+        bx.player_game_id().alias("id"), "game_date", "team", "opponent", "player_name", "player_id", "phase",
+        "minutes_played", "points_scored", "total_rebounds", "assists",
+        bx.pct("field_goals", "field_goal_attempts").alias("fg_pct"),
+        bx.pct("three_point_field_goals", "three_point_field_goal_attempts").alias("three_pct"),
+        bx.pct("free_throws", "free_throw_attempts").alias("ft_pct"),
+        r2(div("assists", "turnovers")).alias("ast_to"),
+        bx.double_digit_count().alias("dbl_trpl_double"),
+    )
+
+
+def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and game date, how many games have landed, and how many of them with both teams' lines."""
+    return games.feed_coverage(_box(spark, root))
+
+
+def team_rest_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's offensive and defensive rating by the days since its previous game."""
+    fr = _frames(spark, root)
+    return seasons.rest_day_ratings(metrics.with_possessions(fr.pairing), fr.team_totals)
+
+
 def one_sided_games(spark: SparkSession, root: str) -> DataFrame:
     """Team-games whose opponent has no lines that date (no possessions for them)."""
     return games.one_sided_games(player_lines(_box(spark, root)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
-from courtside.functions.dates import iso_date, parse_feed_date
+from courtside.functions.dates import in_season, iso_date, parse_feed_date
 from courtside.functions.names import rebuild_full_name as rebuild
 from courtside.operators import tables
 from courtside.operators.resolve import (
@@ -247,7 +247,9 @@ def reconcile_season_totals(spark: SparkSession, root: str, season: int = 2024)
     thru = ingest.title_thru_dates(ingest.latest_cumulative_files(reports)).select("feed", "thru_date")
     kept, _ = rp.split_parsed(ingest.parsed_nightly_lines(reports.filter(c("report_kind") == rp.NIGHTLY)))
     resolved = ingest.resolved_nightly_lines(kept, roster)
-    box = ingest.merged_box_scores(read_table(spark, root, "box_scores"), resolved)
+    # The date is part of the line key, so other seasons can go before repeated loads are sorted out.
+    stored = read_table(spark, root, "box_scores").filter(in_season("game_date", season))
+    box = ingest.merged_box_scores(stored, resolved.filter(in_season("game_date", season)))
     box = box.withColumn("feed", F.substring_index("source_file", "/", 1))
     box_side = (
         box.filter((c("season") == season) & (c("phase") == rp.REGULAR) & (c("player_id") != -1))

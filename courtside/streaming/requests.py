@@ -1,9 +1,10 @@
-"""Request-log streams: hourly validity counts and per-key usage windows.
+"""The request log as a stream: hourly counts, read as validity per route or usage per key.
 
-The log is read as a stream of parquet files; the key registry is a static
-table joined to each micro-batch. Windows are clock hours of requested_at;
-a watermark of ``lateness`` keeps late rows counting in their own hour
-while windows older than that close and leave state.
+The log is read as a stream of parquet files and counted by key. The key
+registry joins the counts when they are read, so the log itself never
+shuffles for it. Windows are clock hours of requested_at; a watermark of
+``lateness`` keeps late rows counting in their own hour while windows older
+than that close and leave state.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ c = F.col
 
 DEFAULT_LATENESS = "6 hours"
 WINDOW = "1 hour"
+FILES_PER_BATCH = 1000
 
 
 @dataclass
@@ -30,7 +32,7 @@ class StreamPaths:
     sink: str
 
 
-def request_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The request log as a stream, files taken oldest first."""
     return (
         spark.readStream.schema(schemas.API_REQUESTS)
@@ -54,30 +56,23 @@ def _clock_hour(window: str) -> Column:
     return F.expr(f"{day} + make_dt_interval(0, CAST({start} % 86400 div 3600 AS INT))")
 
 
-def hourly_validity_counts(validated: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Valid and invalid request counts per (clock hour, route)."""
-    return (
-        _event_time(validated, lateness)
-        .groupBy(F.window("_event", WINDOW).alias("w"), "route")
-        .agg(
-            F.count(F.when(c("valid"), 1)).alias("n_valid"),
-            F.count(F.when(~c("valid"), 1)).alias("n_invalid"),
-        )
-        .select(_clock_hour("w").alias("hour"), "route", "n_valid", "n_invalid")
-    )
+def hourly_request_counts(requests: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Request counts per (clock hour, route, key as sent).
 
-
-def hourly_key_usage(validated: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Valid request counts per (clock hour, key)."""
+    Counts combine before they shuffle, so a client that sends much of the log costs one row a task.
+    """
     return (
-        _event_time(validated.filter(c("valid")), lateness)
-        .groupBy(F.window("_event", WINDOW).alias("w"), "api_key")
+        _event_time(requests, lateness)
+        .groupBy(F.window("_event", WINDOW).alias("w"), "route", "api_key")
         .agg(F.count(F.lit(1)).alias("n_requests"))
-        .select(_clock_hour("w").alias("window_start"), "api_key", "n_requests")
+        .select(_clock_hour("w").alias("hour"), "route", "api_key", "n_requests")
     )
 
 
-def _run(counts: DataFrame, paths: StreamPaths) -> None:
+def run_request_counts(spark: SparkSession, paths: StreamPaths, lateness: str = DEFAULT_LATENESS,
+                       files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Count every landed request file not yet processed, then stop."""
+    counts = hourly_request_counts(request_stream(spark, paths.source, files_per_batch), lateness)
     query = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
@@ -88,23 +83,19 @@ def _run(counts: DataFrame, paths: StreamPaths) -> None:
     query.awaitTermination()
 
 
-def run_request_validation(spark: SparkSession, keys: DataFrame, paths: StreamPaths,
-                           lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1) -> None:
-    """Process every landed request file not yet processed, then stop."""
-    validated = with_validity(request_stream(spark, paths.source, files_per_batch), keys)
-    _run(hourly_validity_counts(validated, lateness), paths)
+def _validated_counts(spark: SparkSession, sink: str, keys: DataFrame) -> DataFrame:
+    return with_validity(latest_per_key(spark, sink, ["hour", "route", "api_key"], ["n_requests"]), keys)
 
 
-def run_key_usage(spark: SparkSession, keys: DataFrame, paths: StreamPaths,
-                  lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1) -> None:
-    """Process every landed request file not yet processed, then stop."""
-    validated = with_validity(request_stream(spark, paths.source, files_per_batch), keys)
-    _run(hourly_key_usage(validated, lateness), paths)
-
-
-def validity_counts_table(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, ["hour", "route"], ["n_valid", "n_invalid"])
+def validity_counts_table(spark: SparkSession, sink: str, keys: DataFrame) -> DataFrame:
+    """Valid and invalid request counts per (clock hour, route)."""
+    return _validated_counts(spark, sink, keys).groupBy("hour", "route").agg(
+        F.sum(F.when(c("valid"), c("n_requests")).otherwise(0)).alias("n_valid"),
+        F.sum(F.when(c("valid"), 0).otherwise(c("n_requests"))).alias("n_invalid"),
+    )
 
 
-def key_usage_table(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, ["window_start", "api_key"], ["n_requests"])
+def key_usage_table(spark: SparkSession, sink: str, keys: DataFrame) -> DataFrame:
+    """Valid request counts per (clock hour, key)."""
+    valid = _validated_counts(spark, sink, keys).filter(c("valid"))
+    return valid.groupBy(c("hour").alias("window_start"), "api_key").agg(F.sum("n_requests").alias("n_requests"))

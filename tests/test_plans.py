@@ -59,3 +59,15 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_player_metrics_sort_out_repeated_loads_once(spark, small_dir):
+    # The lines are settled before the metrics, whose plan reads them and never the stored table.
+    text = plan_text(advanced_player_stats(read_table(spark, small_dir, "box_scores")))
+    assert "row_number" not in text and "FileScan" not in text
+
+
+def test_date_ranges_reach_the_box_score_scan(spark, small_dir):
+    for query in (api_queries.served_request_sizes, report_queries.reconcile_season_totals):
+        scans = [s for s in plan_text(query(spark, small_dir)).split("FileScan")[1:] if "box_scores.parquet" in s]
+        assert scans and all("GreaterThanOrEqual(game_date" in s for s in scans)

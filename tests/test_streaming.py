@@ -28,13 +28,13 @@ def test_late_rows_count_in_their_hour_across_restarts(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     paths = streams.StreamPaths(source=f"{run}/land", checkpoint=f"{run}/ck", sink=f"{run}/sink")
     land(spark, paths.source, [req(1, T0, "a1b2c3"), req(2, T0 + dt.timedelta(hours=6), "a1b2c3")])
-    streams.run_request_validation(spark, keys(spark), paths)
+    streams.run_request_counts(spark, paths, files_per_batch=1)
     # Logged later, but only five hours behind the newest row seen: still counted.
     land(spark, paths.source, [req(3, T0 + dt.timedelta(hours=1), "zzzzzz"),
                                req(4, T0 + dt.timedelta(minutes=5), "a1b2c3")])
-    streams.run_request_validation(spark, keys(spark), paths)
+    streams.run_request_counts(spark, paths, files_per_batch=1)
     got = {(r["hour"], r["route"]): (r["n_valid"], r["n_invalid"])
-           for r in streams.validity_counts_table(spark, paths.sink).collect()}
+           for r in streams.validity_counts_table(spark, paths.sink, keys(spark)).collect()}
     h = dt.datetime(2025, 2, 1, 10)
     assert got == {
         (h, "/nightly"): (2, 0),
@@ -53,8 +53,8 @@ def test_windows_are_clock_hours_in_any_time_zone(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        streams.run_key_usage(spark, keys(spark), paths)
-        got = [tuple(r) for r in streams.key_usage_table(spark, paths.sink).collect()]
+        streams.run_request_counts(spark, paths, files_per_batch=1)
+        got = [tuple(r) for r in streams.key_usage_table(spark, paths.sink, keys(spark)).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(dt.datetime(2025, 3, 9, 2), "a1b2c3", 2)]
@@ -65,8 +65,8 @@ def test_key_usage_windows(spark):
     paths = streams.StreamPaths(source=f"{run}/land", checkpoint=f"{run}/ck", sink=f"{run}/sink")
     land(spark, paths.source, [req(1, T0, "a1b2c3"), req(2, T0, "abcd1234"), req(3, T0, None)])
     land(spark, paths.source, [req(4, T0 + dt.timedelta(minutes=30), "a1b2c3")])
-    streams.run_key_usage(spark, keys(spark), paths)
+    streams.run_request_counts(spark, paths, files_per_batch=1)
     got = {(r["window_start"], r["api_key"]): r["n_requests"]
-           for r in streams.key_usage_table(spark, paths.sink).collect()}
+           for r in streams.key_usage_table(spark, paths.sink, keys(spark)).collect()}
     h = dt.datetime(2025, 2, 1, 10)
     assert got == {(h, "a1b2c3"): 2, (h, "abcd1234"): 1}
