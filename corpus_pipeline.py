@@ -35,7 +35,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """Drop the documents that the quality rules reject."""
     measured = quality.text_measures(docs.select("text", "lang", F.struct("*").alias("row")))
     references = quality.language_references(measured).checkpoint()
-    return quality.judge(measured, references).where("kept").select("row.*")
+    # Spark would split a plain condition, and count each text once more to filter before the join.
+    return quality.judge(measured, references).where("coalesce(kept, false)").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
