@@ -1,7 +1,7 @@
 """Quality rules: text statistics, and how far a text's make-up lies from its language's.
 
 ``text_measures`` reads each text once, for plain counts and for two histograms: of character classes and of
-the common words of the text's language. ``judge`` compares the histograms with those of the whole language
+the common words of the text's language, with one bin for all its other words. ``judge`` compares the histograms with those of the whole language
 by Jensen-Shannon distance. All of it is Spark SQL.
 
 A NULL text has no words. A text too short for a histogram is not judged by it, and a text of no language or
@@ -25,14 +25,17 @@ COMMON_WORDS = {
     "de": "der die das und in zu den mit von sich auf ist".split(),
     "es": "el la de que y en los se del las un por".split(),
 }
-COMMON_BINS = 12
+#: One bin for each common word, and one for all other words.
+COMMON_BINS = 13
 
 #: A language needs this share of all rows for a reference, so there are at most 1 / MIN_SHARE references.
 MIN_SHARE = 0.001
 MIN_CHARACTERS = 200
-MIN_COMMON_WORDS = 30
+#: From this length on, chance alone does not take good prose beyond MAX_WORD_DISTANCE.
+MIN_WORDS = 100
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.6
+#: Good prose of MIN_WORDS stays below 0.22; a text without any common word lies at about 0.29.
+MAX_WORD_DISTANCE = 0.22
 
 #: Columns that the rules add. Columns of the documents with these names give way.
 ADDED = (
@@ -64,8 +67,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
         f"WHEN lang = '{lang}' THEN array({', '.join(f'size(filter(found, w -> w = {w!r}))' for w in some)})"
         for lang, some in COMMON_WORDS.items()
     )
+    n_words = "if(words[0] = '', 0, size(words))"
     common = let("found", f"filter(words, w -> w IN ({listed}))", f"CASE {by_language} END")
-    counts = f"""struct(CASE WHEN words[0] = '' THEN 0L ELSE CAST(size(words) AS LONG) END AS n_words,
+    common = let("n", common, f"concat(n, array({n_words} - aggregate(n, 0, (s, v) -> s + v)))")
+    counts = f"""struct(CAST({n_words} AS LONG) AS n_words,
         CAST(length(array_join(words, '')) AS LONG) AS word_chars, CAST({n_repeat} AS LONG) AS n_repeat_words,
         {common} AS common)"""
     lines = f"filter(split({text}, '\\n'), line -> line RLIKE {quoted(WORD)})"
@@ -120,7 +125,7 @@ def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
             *(c for c in measured.columns if c not in ("characters", "common")),
             "n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed",
             f"if(aggregate(characters, 0, (s, n) -> s + n) >= {MIN_CHARACTERS}, {jensen_shannon('characters', 'ref_characters')}, NULL) AS character_distance",
-            f"if(aggregate(common, 0, (s, n) -> s + n) >= {MIN_COMMON_WORDS}, {jensen_shannon('common', 'ref_common')}, NULL) AS word_distance",
+            f"if(n_words >= {MIN_WORDS}, {jensen_shannon('common', 'ref_common')}, NULL) AS word_distance",
         )
         .withColumn(
             "diverges",
