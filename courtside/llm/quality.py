@@ -53,7 +53,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop(*ADDED)
     text = "coalesce(text, '')"
-    words = f"split(btrim({text}, ' \\t\\n\\u000B\\f\\r'), {quoted(SPACE)})"
+    words = f"split(btrim({text}, ' \\t\\n\\u000B\\u000C\\r'), {quoted(SPACE)})"
     hashes = "transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) -> xxhash64(w, words[i + 1], words[i + 2]))"
     repeated = let(
         "places",
