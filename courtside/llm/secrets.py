@@ -2,14 +2,16 @@
 
 Three patterns find assigned credentials, cloud access keys and hexadecimal digests. Beside them, a
 window slides over each long unbroken string and keeps the counts of its characters up to date; where
-the Shannon entropy of some window exceeds what its character class allows, the string is reported as
-``entropy``, unless an allow-list pattern covers it or another finding does.
+the Shannon entropy of some window is that of random characters and its letters do not follow each other
+as in words, the string is reported as ``entropy``, unless another finding covers it.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
+from itertools import accumulate, product
 
 import pandas as pd
 import pyarrow as pa
@@ -29,25 +31,44 @@ MIN_ASSIGNED = 8
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Bits per character above which a window of 20 is suspicious, by the characters that it is made of.
-CLASS_LIMITS = ((re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.9), (re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0))
-#: Random looking, but public: identifiers, plain numbers, and strings with at most one digit, such as words and paths.
-ALLOWED = (
-    re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE),
-    re.compile(r"[0-9_/=+-]+"),
-    re.compile(r"[^0-9]*[0-9]?[^0-9]*"),
+#: What a random window reaches, by the characters that it is made of: bits per character, and oddness of its letter
+#: pairs. The bits are those that all but about one in 200 random strings have. Short names between marks are odder than
+#: unbroken words, and numbers may have a unit or an exponent.
+CLASS_LIMITS = (
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.8, 8),
+    (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 3.2, 4),
+    (re.compile(r"[A-Za-z0-9]+"), 3.5, 2),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.5, 10),
 )
-
-_TERMS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
-
-
-def highest_entropy(string: str, window: int = WINDOW) -> float:
-    """Highest Shannon entropy, in bits a character, of any window of the string.
+#: Random looking, but public.
+IDENTIFIER = re.compile(r"(?<![0-9a-f])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])", re.IGNORECASE)
+
+#: Pairs of letters that words and names are mostly made of: each first letter with those that follow it.
+FOLLOWERS = {
+    "a": "bcdgilmnprstuvy", "b": "acelorsu", "c": "adehiklortu", "d": "adeiosu", "e": "acdefgilmnopqrstuvxz",
+    "f": "aefgiloru", "g": "aehirs", "h": "aeiot", "i": "abcdefgjlmnoprstvz", "j": "ak", "k": "els",
+    "l": "adeilmostuy", "m": "aeimnopu", "n": "acdefgikostuv", "o": "bcdilmnoprstuvw", "p": "aefilopqrtuy", "q": "ru",
+    "r": "adegimnorstuy", "s": "acehiopstu", "t": "acehiorstuyz", "u": "abeilmnprstvx", "v": "aeiw", "w": "ahiox",
+    "x": "pty", "y": "ptz", "z": "eu",
+}
+#: How much each pair tells against words, near its log-likelihood. Marks, numbers and a capital after a small
+#: letter stand between words, so they tell nothing.
+ODDNESS = {
+    a + b: -2 if b.lower() in FOLLOWERS.get(a.lower(), "") else 3
+    for a, b in product("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", repeat=2)
+    if not (a.isdigit() and b.isdigit() or a.islower() and b.isupper())
+}
+
+_TERMS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
+
+
+def entropies(string: str, window: int = WINDOW) -> Iterator[float]:
+    """Shannon entropy, in bits a character, of each window of the string.
 
     Moving the window by one character changes two counts, so a string costs one step for each character.
     """
     counts: dict[str, int] = {}
-    total = best = 0.0
+    total = 0.0
     for at, new in enumerate(string):
         n = counts.get(new, 0)
         counts[new] = n + 1
@@ -58,16 +79,26 @@ def highest_entropy(string: str, window: int = WINDOW) -> float:
             counts[old] = n - 1
             total += _TERMS[n - 1] - _TERMS[n]
         if at >= window - 1:
-            best = max(best, math.log2(window) - total / window)
-    return best
+            yield math.log2(window) - total / window
+
+
+def highest_entropy(string: str, window: int = WINDOW) -> float:
+    """Highest Shannon entropy of any window of the string; 0 for a string that is shorter than a window."""
+    return max(entropies(string, window), default=0.0)
 
 
 def is_random(string: str) -> bool:
-    """Whether a candidate string holds a window above its class's limit and no allow-list pattern covers it."""
-    if any(pattern.fullmatch(string) for pattern in ALLOWED):
-        return False
-    limit = next(limit for pattern, limit in CLASS_LIMITS if pattern.fullmatch(string))
-    return highest_entropy(string) >= limit
+    """Whether some window of a candidate string, public identifiers left out, is random and not made of words."""
+    for part in IDENTIFIER.split(string):
+        odd = list(accumulate((ODDNESS.get(a + b, 0) for a, b in zip(part, part[1:])), initial=0))
+        for start, entropy in enumerate(entropies(part)):
+            oddness = odd[start + WINDOW - 1] - odd[start]
+            if oddness > 0:
+                window = part[start : start + WINDOW]
+                bits, least = next(limits for pattern, *limits in CLASS_LIMITS if pattern.fullmatch(window))
+                if entropy >= bits and oddness >= least:
+                    return True
+    return False
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
