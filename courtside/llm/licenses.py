@@ -1,7 +1,7 @@
 """License scans: which license notices a text holds, and where.
 
 ``license_scan`` finds fixed phrases by their words, and recognises notices that were edited: it looks up
-the rarest license words of each text in an index of the notice templates, takes from every hit the place
+every license word of a text in an index of the notice templates, takes from every hit the place
 where the notice would start, and keeps the starts where enough telling words stand in their places and the
 notice's key phrase does too. All of it is Spark SQL; a NULL text counts as empty.
 
@@ -37,8 +37,6 @@ TEMPLATES = (
 )
 #: Words of the templates that say nothing about licenses.
 PLAIN_WORDS = "the a to of is in and or with this any are use under by free 0 1 2 3 4 v person charge copy source forms".split()
-#: Rarest license words of a text that are looked up.
-RARE_WORDS = 12
 #: Keeps the places of edited notices that would start before the text from being negative.
 MARGIN = 1000
 #: Share of a template's indexed words that must agree on its place.
@@ -96,12 +94,11 @@ def license_scan(docs: DataFrame) -> DataFrame:
     with these names give way.
     """
     docs = docs.drop("n_words", "places", "matches")
-    by_rarity = words_by_rarity(docs)
     index = _index()
     opening = _array(dict.fromkeys(phrase.split()[0] for phrase in PHRASES))
     label = " ".join(f"WHEN {_stands(phrase.split(), 's')} THEN '{name}'" for phrase, name in PHRASES.items())
     postings = ", ".join(
-        f"'{word}', array(" + ", ".join(f"{number * 2**40 - offset}L" for number, offset in index[word]) + ")" for word in by_rarity
+        f"'{word}', array(" + ", ".join(f"{number * 2**40 - offset}L" for number, offset in index[word]) + ")" for word in index
     )
     score, mandatory, names = [], [], []
     for number, (name, text, phrase) in enumerate(TEMPLATES):
@@ -120,12 +117,9 @@ def license_scan(docs: DataFrame) -> DataFrame:
         f"filter(transform(starts, s -> struct(s AS start, CASE {label} END AS label)), x -> x.label IS NOT NULL)",
     )
     # A posting and a hit give the template's number and the place where its text would start, as one number.
-    votes = let(
-        "rare",
-        f"slice(array_intersect({_array(by_rarity)}, words), 1, {RARE_WORDS})",
-        f"""array_distinct(flatten(transform(filter(transform(words, (w, i) -> struct(w, i)), x -> array_contains(rare, x.w)),
-            x -> transform(map({postings})[x.w], p -> p + x.i + {MARGIN}))))""",
-    )
+    listed = ", ".join(f"'{word}'" for word in index)
+    votes = f"""array_distinct(flatten(transform(filter(transform(words, (w, i) -> struct(w, i)), x -> x.w IN ({listed})),
+        x -> transform(map({postings})[x.w], p -> p + x.i + {MARGIN}))))"""
     cases = f"transform({votes}, v -> struct(CAST(v div {2**40} AS INT) AS template, CAST(v % {2**40} AS INT) - {MARGIN} AS start))"
     matches = f"""filter(transform(filter({cases}, c -> CASE c.template {at_case(mandatory)} END),
         c -> struct(c.start AS start, array({", ".join(names)})[c.template] AS label, CASE c.template {at_case(score)} END AS score)),
