@@ -78,14 +78,6 @@ def _index() -> dict[str, list[tuple[int, int]]]:
     return index
 
 
-def words_by_rarity(docs: DataFrame) -> list[str]:
-    """The index's words, those in the fewest texts first. Counts cover all rows; the list is as long as the index."""
-    listed = sorted(_index())
-    held = _with_words(docs).selectExpr(f"explode(array_intersect({_array(listed)}, _words)) AS word")
-    texts = {row.word: row["count"] for row in held.groupBy("word").count().collect()}
-    return sorted(listed, key=lambda word: (texts.get(word, 0), word))
-
-
 def license_scan(docs: DataFrame) -> DataFrame:
     """Add n_words, places and matches to the documents.
 
