@@ -1,7 +1,8 @@
 """Language identification with a string kernel.
 
 Two texts are alike by the character n-grams that both contain (a blended-spectrum presence kernel: n from
-1 to 4, each n-gram counted once, divided by the root of both counts). The kernel is approximated from
+1 to 4, each n-gram counted once, divided by the root of both counts). Long texts are read in blocks, and
+their likeness is the mean over the blocks. The kernel is approximated from
 landmark texts (Nystroem), and one kernel ridge regression for each language separates it from the rest.
 The presence kernel is a dot product, so the landmarks' coefficients fold into one column of n-gram weights
 for each language, and a batch of texts is scored by one product of matrices.
@@ -29,8 +30,9 @@ RIDGE = 1e-3
 COLUMNS = 1 << 14
 NGRAM_SIZES = (1, 2, 3, 4)
 UNDETERMINED = "und"
-#: Bytes whose n-grams are hashed at once, and texts in one matrix.
-BYTES_AT_ONCE = 1_000_000
+#: Texts are read in even blocks of at most this size, as a long text as a whole holds nearly every n-gram.
+BLOCK_BYTES = 4000
+#: Texts in one matrix.
 TEXTS_AT_ONCE = 128
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -45,19 +47,25 @@ class LanguageModel:
 
 
 def presence(texts: list[str]) -> np.ndarray:
-    """One row for each text: 1 / sqrt(n) in the columns of its n n-grams, over UTF-8 bytes in lower case."""
+    """One row for each text: the mean over its blocks of 1 / sqrt(n) in the columns of a block's n n-grams.
+
+    The n-grams are those of the UTF-8 bytes in lower case. The blocks cover the whole text.
+    """
     found = np.zeros((len(texts), COLUMNS), dtype=np.float32)
     for row, text in enumerate(texts):
         data = np.frombuffer(text.lower().encode("utf-8", "replace"), dtype=np.uint8)
-        for at in range(0, len(data), BYTES_AT_ONCE):
-            some = data[at : at + BYTES_AT_ONCE + max(NGRAM_SIZES) - 1].astype(np.uint32)
+        blocks = -(-len(data) // BLOCK_BYTES)
+        for k in range(blocks):
+            some = data[len(data) * k // blocks : len(data) * (k + 1) // blocks + max(NGRAM_SIZES) - 1].astype(np.uint32)
             code = np.zeros(len(some), dtype=np.uint32)
+            present = np.zeros(COLUMNS, dtype=bool)
             for n in NGRAM_SIZES:
                 if n > len(some):
                     break
                 code = code[: len(some) - n + 1] * np.uint32(257) + some[n - 1 :] + np.uint32(n)
-                found[row, (code * np.uint32(2654435761)) >> np.uint32(18)] = 1
-    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+                present[(code * np.uint32(2654435761)) >> np.uint32(18)] = True
+            found[row] += present * np.float32(1 / (blocks * np.sqrt(np.count_nonzero(present))))
+    return found
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -73,8 +81,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
     def start():
         def run(batch: pa.RecordBatch) -> dict:
-            rows = presence(batch.column("text").to_pylist()) > 0
-            return {"lang": batch.column("lang"), "place": batch.column("place"), "columns": [np.packbits(r).tobytes() for r in rows]}
+            rows = presence(batch.column("text").to_pylist()).astype(np.float16)
+            return {"lang": batch.column("lang"), "place": batch.column("place"), "columns": [r.tobytes() for r in rows]}
 
         return run
 
@@ -83,8 +91,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((COLUMNS, 1), dtype=np.float32))
-    texts = np.stack([np.unpackbits(np.frombuffer(c, dtype=np.uint8)) for c in rows["columns"]]).astype(np.float64)
-    texts /= np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))
+    texts = np.stack([np.frombuffer(c, dtype=np.float16) for c in rows["columns"]]).astype(np.float64)
     marks = texts[(rows["place"] <= LANDMARKS_A_LANGUAGE).to_numpy()]
     to_marks, among = texts @ marks.T, marks @ marks.T
     target = np.where(rows["lang"].to_numpy()[:, None] == np.array(languages, dtype=object), 1.0, -1.0)
