@@ -17,9 +17,12 @@ from courtside.llm import (
     licenses,
     mixing,
     near_duplicates,
+    periodic,
     quality,
     repeats,
+    resampling,
     secrets,
+    similar_sets,
     toxicity,
 )
 from courtside.llm.text import documents
@@ -132,3 +135,30 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{sorted_labels.format('concat(places.label, matches.label)')} AS labels",
         "CASE WHEN size(places) > 0 THEN 1D ELSE coalesce(array_max(matches.score), 0D) END AS score",
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_sets.similar_groups(documents(spark, tables_dir), shingle_words=4, similarity=85)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    drawn = resampling.draw_like_target(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Passages of each text that repeat the same words: their number, the longest one, and checksums of all and of what is left."""
+    longest = "array_max(transform(runs, r -> struct(r.length AS length, -r.start AS place, -r.period AS step)))"
+    listed = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')"
+    return periodic.collapse_runs(docs).selectExpr("*", f"{longest} AS longest").selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS LONG) AS n_runs",
+        "-longest.place AS start",
+        "longest.length AS length",
+        "-longest.step AS period",
+        "1000 * longest.length div -longest.step AS exponent_milli",
+        f"{_hash(listed)} AS runs_sha256",
+        f"{_hash('text')} AS collapsed_sha256",
+    )
