@@ -5,6 +5,8 @@
    The Manhattan distance of two points never exceeds the number of differing bits, so fingerprints
    within two bits lie within distance 2. Two points do so exactly when some grid point lies within
    distance 1 of both: a range join becomes an equality join on the points around each fingerprint.
+   Two differing bits leave one of three parts of the fingerprint as it is, so the bits of a part join the
+   grid point in the key. Else chance neighbours would grow faster than the documents.
 3. ``links``: the exact check of what is left. Two fingerprints differ in at most two bits exactly when
    some 64-bit value differs from each in at most one. All fingerprints around such a value are linked to
    the smallest of them, so a group of n costs n links instead of n * n pairs, and no pair is missed.
@@ -27,6 +29,8 @@ from courtside.llm.text import map_rows
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 SEGMENT_BITS = 4
+#: First bit of each part of a fingerprint, and the end; two differing bits touch two parts at most.
+PARTS = (0, 20, 40, 64)
 #: Shingle hashes unpacked into bits at once.
 HASHES_AT_ONCE = 50_000
 
@@ -69,19 +73,18 @@ def simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def crowded(nodes: DataFrame) -> DataFrame:
-    """Keep the rows (simhash, node) that have another one within Manhattan distance 2 on the grid."""
+    """Keep the rows (simhash, node) that have another one within Manhattan distance 2 on the grid, with one part equal."""
     segments = range(0, 64, SEGMENT_BITS)
     counts = [f"bit_count(shiftrightunsigned(simhash, {at}) & {2**SEGMENT_BITS - 1})" for at in segments]
     point = " + ".join(f"shiftleft(CAST({count} AS LONG), {at})" for count, at in zip(counts, segments))
-    around = ", ".join(
-        f"CASE WHEN shiftright(point, {at}) & 15 < {SEGMENT_BITS} THEN point + shiftleft(1L, {at}) END,"
-        f" CASE WHEN shiftright(point, {at}) & 15 > 0 THEN point - shiftleft(1L, {at}) END"
-        for at in segments
-    )
-    cells = (
-        nodes.selectExpr("simhash", "node", f"{point} AS point")
-        .selectExpr("simhash", "node", f"explode(array(point, {around})) AS cell")
-        .where("cell IS NOT NULL")
+    keys = []
+    for low, high in zip(PARTS, PARTS[1:]):
+        same = f"shiftrightunsigned(shiftleft(simhash, {64 - high}), {64 - high + low}), {low}"
+        # The segments of an equal part have equal counts, so only the others step aside.
+        steps = [f"{sign} shiftleft(1L, {at})" for at in segments if not low <= at < high for sign in "+-"]
+        keys += [f"xxhash64(point {step}, {same})" for step in ("", *steps)]
+    cells = nodes.selectExpr("simhash", "node", f"{point} AS point").selectExpr(
+        "simhash", "node", f"explode(array({', '.join(keys)})) AS cell"
     )
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     return cells.join(shared, "cell", "left_semi").select("simhash", "node").distinct()
