@@ -19,6 +19,8 @@ documents, take part from step 2 on, so the number of exact copies does not matt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -100,11 +102,12 @@ def bit_sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "xxhash64(text) AS text_hash", "CAST(text AS BINARY) AS text")
+    number = "monotonically_increasing_id() AS row"
+    return docs.selectExpr(number, "CAST(doc_id AS LONG) AS doc_id", "xxhash64(text) AS text_hash", "CAST(text AS BINARY) AS text")
 
 
 def sketches(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
-    """Return (doc_id, text_hash, n_shingles, set_id, keys): the fullest blocks of each document's sketches."""
+    """Return (row, doc_id, text_hash, n_shingles, set_id, keys): the fullest blocks of each document's sketches."""
 
     def start():
         known = WordHashes()
@@ -120,8 +123,7 @@ def sketches(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
         def run(batch: pa.RecordBatch) -> dict:
             sets = [shingle_set(text, shingle_words, known) for text in batch.column("text").to_pylist()]
             return {
-                "doc_id": batch.column("doc_id"),
-                "text_hash": batch.column("text_hash"),
+                **{name: batch.column(name) for name in ("row", "doc_id", "text_hash")},
                 "n_shingles": [len(s) for s in sets],
                 "set_id": np.array([_mixed(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
                 "keys": [keys_of(s) for s in sets],
@@ -129,14 +131,41 @@ def sketches(docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
 
         return run
 
-    return map_rows(_texts(docs), start, "doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>")
+    columns = "row long, doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>"
+    return map_rows(_texts(docs), start, columns)
+
+
+def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (key, row) in the order of their keys, those whose key the row before or after has too.
+
+    The first and the last row of a task may have such a neighbour in another task, so they stay.
+    """
+    keys, rows, shared = (np.empty(0, dtype=kind) for kind in (np.int64, np.int64, bool))
+    first = True
+    for batch in batches:
+        keys = np.concatenate((keys, batch.column("key").to_numpy()))
+        rows = np.concatenate((rows, batch.column("row").to_numpy()))
+        shared = np.concatenate((shared, np.full(batch.num_rows, False)))
+        if not len(keys):
+            continue
+        same = keys[1:] == keys[:-1]
+        shared[1:] |= same
+        shared[:-1] |= same
+        shared[0] |= first
+        first = False
+        yield pa.RecordBatch.from_arrays([pa.array(rows[:-1][shared[:-1]])], names=["row"])
+        keys, rows, shared = keys[-1:], rows[-1:], shared[-1:]
+    yield pa.RecordBatch.from_arrays([pa.array(rows)], names=["row"])
 
 
 def candidates(sketched: DataFrame) -> DataFrame:
-    """Return (set_id) of the documents that share a block with another document."""
-    blocks = sketched.select("set_id", F.explode("keys").alias("key"))
-    shared = blocks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return blocks.join(shared, "key", "left_semi").select("set_id").distinct()
+    """Return (row) of the documents that share a block with another document, and of a few more.
+
+    Blocks are sorted over all tasks, by which one that many documents hold is split and all rows move only once.
+    """
+    blocks = sketched.select(F.explode("keys").alias("key"), "row")
+    ordered = blocks.repartitionByRange("key", "row").sortWithinPartitions("key")
+    return ordered.mapInArrow(_with_equal_neighbour, "row long").distinct()
 
 
 def fine_sketches(docs: DataFrame, sets: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
@@ -164,12 +193,10 @@ def fine_sketches(docs: DataFrame, sets: DataFrame, shingle_words: int, similari
 
         return run
 
-    same = "coalesce(doc_id, -1) AS id"
-    texts = _texts(docs).selectExpr(same, "text_hash", "text").join(
-        sets.selectExpr(same, "text_hash", "set_id"), ["id", "text_hash"]
-    )
+    document = ["coalesce(doc_id, -1) AS id", "text_hash"]
+    texts = _texts(docs).selectExpr(*document, "text").join(sets.selectExpr(*document, "set_id"), ["id", "text_hash"])
     schema = "node long, shingles array<long>, sketch array<long>, bands array<struct<keys: array<long>, spare: int>>"
-    return map_rows(texts, start, schema).dropDuplicates(["node"])
+    return map_rows(texts.dropDuplicates(["id", "text_hash"]), start, schema)
 
 
 def shared_blocks(fine: DataFrame) -> DataFrame:
@@ -188,6 +215,17 @@ def shared_blocks(fine: DataFrame) -> DataFrame:
     return ranked.where("rank > spare").select("key", "node", "heat")
 
 
+def _outlines(fine: DataFrame) -> DataFrame:
+    """(node, n, s0, s1, ...): the size and bit sketch of each set."""
+    return fine.selectExpr("node", "size(shingles) AS n", *(f"sketch[{k}] AS s{k}" for k in range(SKETCH_NUMBERS)))
+
+
+def _may_link(similarity: int) -> str:
+    """SQL condition: the outlines a and b allow a link. Linked sets differ in few shingles, and so in few bits."""
+    distance = " + ".join(f"bit_count(a.s{k} ^ b.s{k})" for k in range(SKETCH_NUMBERS))
+    return f"{100 + similarity} * ({distance}) <= {100 - similarity} * (a.n + b.n)"
+
+
 def linked(pairs: DataFrame, fine: DataFrame, similarity: int) -> DataFrame:
     """Keep the pairs (a, b) of sets whose similarity is high enough, by the shingles in common."""
     left = fine.selectExpr("node AS a", "shingles AS _a")
@@ -206,13 +244,17 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similari
     sketched = sketches(docs, shingle_words, similarity).checkpoint()
     first = F.min(F.expr("struct(doc_id IS NULL, doc_id, text_hash)")).alias("first")
     sets = sketched.where("n_shingles > 0").groupBy("set_id").agg(first).select("set_id", "first.doc_id", "first.text_hash")
-    wanted = sets.join(candidates(sketched), "set_id", "left_semi")
+    wanted = sets.join(sketched.join(candidates(sketched), "row", "left_semi"), "set_id", "left_semi")
     fine = fine_sketches(docs, wanted, shingle_words, similarity).checkpoint()
     blocks = shared_blocks(fine).checkpoint()
+    fine = fine.drop("bands").join(blocks.select("node").distinct(), "node", "left_semi").checkpoint()
 
     centres = blocks.groupBy("key").agg(F.max(F.struct("heat", "node")).alias("top")).select("key", F.col("top.node").alias("b"))
     stars = blocks.join(centres, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    links = linked(stars, fine, similarity).checkpoint()
+    outlines = _outlines(fine)
+    a, b = outlines.alias("a"), outlines.alias("b")
+    near = stars.join(a, F.expr("a = a.node")).join(b, F.expr(f"b = b.node AND {_may_link(similarity)}"))
+    links = linked(near.select(stars.a, stars.b), fine, similarity).checkpoint()
     rest = linked(_pairs_between_groups(blocks, fine, connected_components(links), similarity), fine, similarity)
     groups = connected_components(links.unionByName(rest))
 
@@ -220,16 +262,14 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similari
     lowest = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     by_set = named.select("set_id", "part").join(lowest, "part").select("set_id", "component_id")
     alone = "if(n_shingles = 0, doc_id, component_id) AS component_id"
-    return sketched.drop("keys").join(by_set, "set_id", "left").selectExpr("doc_id", "n_shingles", alone)
+    return sketched.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id", "left").selectExpr("doc_id", "n_shingles", alone)
 
 
 def _pairs_between_groups(blocks: DataFrame, fine: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
     """Pairs (a, b) of sets that share a block, are in different groups, and may be similar by size and bit sketch."""
     placed = blocks.join(groups, "node", "left").selectExpr("key", "node", "coalesce(component, node) AS part")
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    numbers = [f"sketch[{k}] AS s{k}" for k in range(SKETCH_NUMBERS)]
-    open_sets = placed.join(mixed, "key", "left_semi").join(fine.selectExpr("node", "size(shingles) AS n", *numbers), "node")
+    open_sets = placed.join(mixed, "key", "left_semi").join(_outlines(fine), "node")
     a, b = open_sets.alias("a"), open_sets.alias("b")
-    distance = " + ".join(f"bit_count(a.s{k} ^ b.s{k})" for k in range(SKETCH_NUMBERS))
-    near = f"a.key = b.key AND a.part < b.part AND {100 + similarity} * ({distance}) <= {100 - similarity} * (a.n + b.n)"
-    return a.join(b, F.expr(near)).selectExpr("a.node AS a", "b.node AS b").distinct()
+    near = a.join(b, F.expr(f"a.key = b.key AND a.part < b.part AND {_may_link(similarity)}"))
+    return near.selectExpr("a.node AS a", "b.node AS b").distinct()
