@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.dates import season_of
 from courtside.operators.lines import short_stat_lines
 
 # Team totals, in output order.
@@ -64,19 +65,45 @@ def one_sided_games(lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_coverage(box: DataFrame) -> DataFrame:
-    """Games per (feed, game_date), and how many have lines of both teams.
+def both_sides(team_totals: DataFrame) -> DataFrame:
+    """Each game seen from either team: (season, game_date, phase, team, opponent, pts, opp_pts).
 
-    The feed is the folder of the file that a line came from. Repeated loads of a line change nothing.
+    A game needs two teams that name each other as opponent on the same date and in the same phase.
     """
-    sides = box.selectExpr(
-        "substring_index(source_file, '/', 1) AS feed", "game_date", "team",
-        "least(team, opponent) AS one", "greatest(team, opponent) AS other",
+    own = team_totals.select(season_of("game_date").alias("season"), "game_date", "phase", "team", "opponent", "pts")
+    other = team_totals.selectExpr("game_date", "phase", "opponent AS team", "team AS opponent", "pts AS opp_pts")
+    return own.where("team <> opponent").join(other, ["game_date", "phase", "team", "opponent"])
+
+
+#: Stats of a game date are published at this time on the next day.
+PUBLISHED_AT = "INTERVAL '1 04' DAY TO HOUR"
+
+
+def landed_halves(lines: DataFrame) -> DataFrame:
+    """(feed, game_date, team, opponent, landed_at, in_time): when each team's lines of a game first landed.
+
+    ``in_time`` tells whether that was before the stats of the date are published.
+    """
+    halves = lines.where("team <> opponent").groupBy("feed", "game_date", "team", "opponent")
+    return halves.agg(F.min("landed_at").alias("landed_at")).withColumn(
+        "in_time", F.expr(f"landed_at < CAST(game_date AS TIMESTAMP_NTZ) + {PUBLISHED_AT}")
+    )
+
+
+def feed_coverage(lines: DataFrame) -> DataFrame:
+    """Games per (feed, game_date), how many have both teams' lines, and how many had them when the stats are published.
+
+    ``lines`` are good nightly lines with the feed and landed_at of their file. Repeated files change nothing.
+    """
+    sides = landed_halves(lines).withColumns({"one": F.least("team", "opponent"), "other": F.greatest("team", "opponent")})
+    by_game = sides.groupBy("feed", "game_date", "one", "other").agg(
+        F.count("*").alias("halves"), F.count_if("in_time").alias("halves_in_time")
     )
-    by_game = sides.groupBy("feed", "game_date", "one", "other").agg(F.expr("min(team) < max(team) AS complete"))
-    return by_game.groupBy("feed", "game_date").agg(
-        F.count(F.lit(1)).alias("n_games"), F.count_if("complete").alias("n_complete")
+    counts = by_game.groupBy("feed", "game_date").agg(
+        F.count("*").alias("games"), F.count_if(F.expr("halves = 2")).alias("complete"),
+        F.count_if(F.expr("halves_in_time = 2")).alias("on_time"),
     )
+    return counts.selectExpr("*", "games - on_time AS late", "games > on_time AS hold")
 
 
 LINE_STATS = ["mp", "made", "att", "fg", "fga", "fg3", "fg3a", "ft", "fta", "orb", "drb",

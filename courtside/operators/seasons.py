@@ -148,31 +148,62 @@ def team_game_log(pairs_with_poss: DataFrame) -> DataFrame:
     ).selectExpr("*", "off_rtg - def_rtg AS net_rtg")
 
 
-REST_DAYS = 4
+def rest_days(team_totals: DataFrame) -> DataFrame:
+    """(season, phase, game_date, team, opponent, rest_days): days since the team's latest earlier game date of the season.
 
+    Every team-game counts as played, in either phase, also when its opponent has no lines.
+    """
+    played = team_totals.select(season_of("game_date").alias("season"), "phase", "game_date", "team", "opponent")
+    dates = played.select("season", "team", "game_date").distinct()
+    previous = F.lag("game_date").over(Window.partitionBy("season", "team").orderBy("game_date"))
+    gaps = dates.withColumn("rest_days", F.date_diff("game_date", previous))
+    return played.join(gaps, ["season", "team", "game_date"]).select(*played.columns, "rest_days")
 
-def rest_day_ratings(pairs_with_poss: DataFrame, team_totals: DataFrame) -> DataFrame:
-    """Ratings per (season, team, days_since): days since the team's previous game of the season.
 
-    ``REST_DAYS`` stands for that many days or more, NULL for the season's first game. Games whose opponent
-    has no lines have no ratings but count as previous games.
-    """
-    dates = team_totals.select("game_date", "team", season_of("game_date").alias("season")).distinct()
-    previous = F.lag("game_date").over(Window.partitionBy("team", "season").orderBy("game_date"))
-    gap = F.date_diff("game_date", previous)
-    rest = dates.withColumn("days_since", F.when(gap.isNotNull(), F.least(gap, F.lit(REST_DAYS))))
+def rest_day_ratings(pairs_with_poss: DataFrame, rest: DataFrame) -> DataFrame:
+    """Ratings per (season, phase, team, rest_bucket): 'first' game of the season, '1' to '3' days of rest, or '4+'."""
+    bucket = "CASE WHEN rest_days IS NULL THEN 'first' WHEN rest_days >= 4 THEN '4+' ELSE CAST(rest_days AS STRING) END"
     agg = (
         pairs_with_poss.filter(c("game_poss").isNotNull())
-        .join(rest, ["game_date", "team"])
-        .groupBy("season", "team", "days_since")
+        .join(rest, ["game_date", "phase", "team", "opponent"])
+        .groupBy("season", "phase", "team", F.expr(bucket).alias("rest_bucket"))
         .agg(
-            F.count(F.lit(1)).alias("games"),
-            F.sum("t_pts").alias("_for"),
-            F.sum("o_pts").alias("_against"),
+            F.count(F.lit(1)).alias("games"), F.sum("t_pts").alias("_for"), F.sum("o_pts").alias("_against"),
             F.sum("game_poss").alias("_poss"),
         )
     )
     return agg.select(
-        "season", "team", "days_since", "games",
+        "season", "phase", "team", "rest_bucket", "games",
         (100 * div("_for", "_poss")).alias("off_rtg"), (100 * div("_against", "_poss")).alias("def_rtg"),
     )
+
+
+def team_leagues(box: DataFrame) -> DataFrame:
+    """(season, team, league): the folder of the files that a team's lines came from, the first by name if several."""
+    league = F.substring_index("source_file", "/", 1)
+    return box.groupBy(season_of("game_date").alias("season"), "team").agg(F.min(league).alias("league"))
+
+
+def season_standings(games: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Wins, losses, ties, point difference, current streak and rank within the league, per (season, team).
+
+    ``games`` has a row for each side of a game. A streak counts the latest games with the same result: above 0 for wins,
+    below for losses, 0 after a tie. Teams with equal records share a rank.
+    """
+    of_team = Window.partitionBy("season", "team")
+    latest_first = of_team.orderBy(c("game_date").desc(), c("opponent").desc())
+    results = (
+        games.withColumn("result", F.expr("CAST(sign(pts - opp_pts) AS INT)"))
+        .withColumn("last_result", F.first("result").over(latest_first))
+        .withColumn("changes", F.count_if(c("result") != c("last_result")).over(latest_first))
+    )
+    table = results.groupBy("season", "team").agg(
+        F.count("*").alias("games"), *(F.count_if(c("result") == r).alias(n) for n, r in (("wins", 1), ("losses", -1), ("ties", 0))),
+        F.sum(c("pts") - c("opp_pts")).alias("pts_diff"),
+        F.sum(F.when(c("changes") == 0, c("last_result")).otherwise(0)).cast("int").alias("streak"),
+    )
+    rated = table.withColumn("win_pct", F.expr("(wins + ties / 2) / games")).join(leagues, ["season", "team"])
+    rank = F.rank().over(Window.partitionBy("season", "league").orderBy(c("win_pct").desc(), c("pts_diff").desc()))
+    return rated.select(
+        "season", "league", "team", rank.alias("rank"), "games", "wins", "losses", "ties", "win_pct", "pts_diff", "streak"
+    )

@@ -13,7 +13,7 @@ from courtside import schemas
 from courtside.functions import boxscore as bx
 from courtside.functions.names import split_player_name as split_name
 from courtside.functions.numeric import div, r2, sum0
-from courtside.operators import games, metrics, quality, seasons
+from courtside.operators import games, metrics, power, quality, seasons
 from courtside.operators.lines import player_game_totals as _player_game_totals
 from courtside.operators.lines import player_lines
 from courtside.plans.advanced import ADVANCED_COLUMNS, GameFrames
@@ -263,15 +263,24 @@ def player_line_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed and game date, how many games have landed, and how many of them with both teams' lines."""
-    return games.feed_coverage(_box(spark, root))
-
-
 def team_rest_days(spark: SparkSession, root: str) -> DataFrame:
-    """Each team's offensive and defensive rating by the days since its previous game."""
+    """Each team's offensive and defensive rating by days of rest; the rest days of every team-game are written as a table."""
     fr = _frames(spark, root)
-    return seasons.rest_day_ratings(metrics.with_possessions(fr.pairing), fr.team_totals)
+    path = f"{new_run_dir(spark, 'team_rest_days')}/rest_days"
+    seasons.rest_days(fr.team_totals).write.parquet(path)
+    rest = spark.read.schema(schemas.REST_DAYS).parquet(path)
+    return seasons.rest_day_ratings(metrics.with_possessions(fr.pairing), rest)
+
+
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Regular-season standings of every league, with current streaks."""
+    games_played = games.both_sides(_frames(spark, root).team_totals).filter(F.col("phase") == "regular")
+    return seasons.season_standings(games_played, seasons.team_leagues(_box(spark, root)))
+
+
+def team_power_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's rating by point margin, adjusted for the strength of all its opponents."""
+    return power.power_ratings(games.both_sides(_frames(spark, root).team_totals))
 
 
 def one_sided_games(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas
+from courtside.functions import boxscore as bx
 from courtside.functions.boxscore import LINE_KEY, line_key_columns
 from courtside.functions.dates import parse_feed_date, season_of
+from courtside.functions.numeric import div, r2
 from courtside.operators import tables
 from courtside.operators.lines import first_per_key, player_lines
 from courtside.operators.resolve import (
@@ -144,6 +146,23 @@ def stored_box_output(box: DataFrame) -> DataFrame:
     return player_lines(box).select(*BOX_OUTPUT)
 
 
+def enriched_lines(lines: DataFrame) -> DataFrame:
+    """Player lines with their player-game id, shooting percentages, assist ratio and double-digit count."""
+    return lines.select(
+        bx.player_game_id().alias("id"), *BOX_OUTPUT,
+        bx.pct("field_goals", "field_goal_attempts").alias("field_goal_percentage"),
+        bx.pct("three_point_field_goals", "three_point_field_goal_attempts").alias("three_point_percentage"),
+        bx.pct("free_throws", "free_throw_attempts").alias("free_throw_percentage"),
+        r2(div("assists", "turnovers")).alias("assist_to_turnover"),
+        bx.double_digit_count().alias("dbl_trpl_double"),
+    )
+
+
+def write_enriched_lines(box: DataFrame, path: str) -> None:
+    """Store the lines of the given box scores with their derived stats, replacing exactly their dates."""
+    tables.replace_partitions(enriched_lines(stored_box_output(box)), path, ["game_date"])
+
+
 # --------------------------------------------------------------- cumulative
 
 SNAPSHOT_COLUMNS = [

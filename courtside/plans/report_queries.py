@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from courtside import schemas
 from courtside.functions.dates import in_season, iso_date, parse_feed_date
 from courtside.functions.names import rebuild_full_name as rebuild
-from courtside.operators import tables
+from courtside.operators import games, suggest, tables
 from courtside.operators.resolve import (
     resolve_player_id as resolve,
     resolve_player_id_fallback as resolve_fallback,
     unmatched_players as unmatched,
 )
-from courtside.plans import ingest
+from courtside.plans import corrections, ingest
 from courtside.sources import reports as rp
 from courtside.sources.tables import read_table, table_path
 from courtside.workspace import new_run_dir
@@ -184,6 +184,37 @@ def ingest_nightly(spark: SparkSession, root: str) -> DataFrame:
     return ingest.stored_box_output(box.read())
 
 
+def enriched_nightly_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line after a nightly load with its id and derived stats, written as a table and read back."""
+    box, _ = _run_nightly(spark, root)
+    path = f"{new_run_dir(spark, 'enriched_nightly_lines')}/lines"
+    ingest.write_enriched_lines(box.read(), path)
+    return spark.read.schema(schemas.ENRICHED_LINES).parquet(path).select(*schemas.ENRICHED_LINES.names)
+
+
+def _nightly_with_landing(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parsed_nightly_lines(_reports(spark, root).filter(c("report_kind") == rp.NIGHTLY))
+
+
+def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and game date, the games with both teams' lines, and whether all were there when the stats are published."""
+    kept, _ = rp.split_parsed(_nightly_with_landing(spark, root))
+    return games.feed_coverage(kept)
+
+
+def stat_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Player lines whose published advanced stats change once corrected box scores are applied."""
+    # Checkpointed before anything builds on it, which keeps planning small (see ``ingest.snapshot_rows``).
+    kept, _ = rp.split_parsed(_nightly_with_landing(spark, root).checkpoint())
+    parsed = ingest.resolved_nightly_lines(kept, _roster(spark, root))
+    return corrections.stat_corrections(read_table(spark, root, "box_scores"), parsed)
+
+
+def roster_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The closest roster player for each feed name that is missing from the roster."""
+    return suggest.roster_suggestions(unmatched_players(spark, root), _roster(spark, root))
+
+
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the box-score table before and after a nightly load."""
     _, counts = _run_nightly(spark, root)

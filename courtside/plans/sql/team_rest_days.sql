@@ -1,11 +1,12 @@
--- Ratings of each team and season by days since its previous game (4: four or more).
+-- Ratings of each team, season and phase by days since its previous game.
 {_player_metric_terms}
-SELECT r.season, r.team, r.days_since, COUNT(*) AS games,
+SELECT r.season, t.phase, r.team, r.rest_bucket, COUNT(*) AS games,
   100 * SUM(t.t_pts) / NULLIF(SUM(t.game_poss), 0) AS off_rtg,
   100 * SUM(t.o_pts) / NULLIF(SUM(t.game_poss), 0) AS def_rtg
 FROM team2 t JOIN (
   SELECT game_date, team, season,
-    CAST(CASE WHEN before IS NOT NULL THEN least(date_diff('day', before, game_date), 4) END AS INTEGER) AS days_since
+    CASE WHEN before IS NULL THEN 'first' WHEN date_diff('day', before, game_date) >= 4 THEN '4+'
+      ELSE CAST(date_diff('day', before, game_date) AS VARCHAR) END AS rest_bucket
   FROM (
     SELECT *, lag(game_date) OVER (PARTITION BY team, season ORDER BY game_date) AS before
     FROM (
@@ -14,4 +15,4 @@ FROM team2 t JOIN (
       FROM lines))
 ) r ON t.game_date = r.game_date AND t.team = r.team
 WHERE t.game_poss IS NOT NULL
-GROUP BY r.season, r.team, r.days_since
+GROUP BY r.season, t.phase, r.team, r.rest_bucket

@@ -58,6 +58,10 @@ API_REQUESTS = _fields(
     "route STRING, params STRING"
 )
 
+REST_DAYS = _fields(
+    "season INT, phase STRING, game_date DATE, team STRING, opponent STRING, rest_days INT"
+)
+
 TABLES = {
     "box_scores": BOX_SCORES,
     "active_players": ACTIVE_PLAYERS,
@@ -124,3 +128,11 @@ SEASON_SNAPSHOTS = (
     "ft int, fta int, ft_pct double, orb int, drb int, trb int, ast int, pf int, dq int, stl int, tov int, blk int, "
     "pts int, ppg double, high int, file_id bigint, landed_at timestamp_ntz"
 )
+
+# Box-score lines with their id and derived stats, as the nightly load keeps them.
+ENRICHED_LINES = _fields(
+    "id STRING, game_date DATE, team STRING, opponent STRING, player_name STRING, position STRING, "
+    + ", ".join(f"{s} INT" for s in BOX_STATS)
+    + ", player_id BIGINT, phase STRING, season INT, field_goal_percentage DOUBLE, three_point_percentage DOUBLE, "
+    "free_throw_percentage DOUBLE, assist_to_turnover DOUBLE, dbl_trpl_double INT"
+)
