@@ -3,7 +3,7 @@
 Three patterns find assigned credentials, cloud access keys and hexadecimal digests. Beside them, a
 window slides over each long unbroken string and keeps the counts of its characters up to date; where
 the Shannon entropy of some window is that of random characters and its letters do not follow each other
-as in words, the string is reported as ``entropy``, unless another finding covers it.
+as in words, the string is reported as ``entropy``. Of a string that other findings cover in part, the rest is judged.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from itertools import accumulate, product
+from itertools import product
 
 import pandas as pd
 import pyarrow as pa
@@ -29,6 +29,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED = 8
 
+RUN_ON = re.compile(r"[A-Za-z0-9]*")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: What a random window reaches, by the characters that it is made of: bits per character, and oddness of its letter
@@ -90,9 +91,10 @@ def highest_entropy(string: str, window: int = WINDOW) -> float:
 def is_random(string: str) -> bool:
     """Whether some window of a candidate string, public identifiers left out, is random and not made of words."""
     for part in IDENTIFIER.split(string):
-        odd = list(accumulate((ODDNESS.get(a + b, 0) for a, b in zip(part, part[1:])), initial=0))
+        oddness = sum(ODDNESS.get(part[k : k + 2], 0) for k in range(WINDOW - 2))
         for start, entropy in enumerate(entropies(part)):
-            oddness = odd[start + WINDOW - 1] - odd[start]
+            end = start + WINDOW
+            oddness += ODDNESS.get(part[end - 2 : end], 0) - (ODDNESS.get(part[start - 1 : start + 1], 0) if start else 0)
             if oddness > 0:
                 window = part[start : start + WINDOW]
                 bits, least = next(limits for pattern, *limits in CLASS_LIMITS if pattern.fullmatch(window))
@@ -107,16 +109,41 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    covered = sorted((start, end) for _, start, end in found)
+    covered = sorted((start, end, kind) for kind, start, end in found)
     at = 0
     for m in CANDIDATE.finditer(text):
         while at < len(covered) and covered[at][1] <= m.start():
             at += 1
-        if not (at < len(covered) and covered[at][0] < m.end()) and is_random(m[0]):
-            found.append(("entropy", *m.span()))
+        over = []
+        while at + len(over) < len(covered) and covered[at + len(over)][0] < m.end():
+            over.append(covered[at + len(over)])
+        if not over:
+            if is_random(m[0]):
+                found.append(("entropy", *m.span()))
+        else:
+            found += [("entropy", start, end) for start, end in _rest(text, m.span(), over)]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
+def _rest(text: str, span: tuple[int, int], covered: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """What an unbroken string holds beside its findings: random parts, and letters and digits that run on from a key."""
+    start, before = span[0], ""
+    for low, high, kind in [*covered, (span[1], span[1], "")]:
+        if low > start:
+            part = text[start:low]
+            if is_random(part):
+                yield start, low
+            else:
+                ahead = RUN_ON.match(part).end() if before in ("access", "hex") else 0
+                behind = RUN_ON.match(part[::-1]).end() if kind in ("access", "hex") else 0
+                if ahead:
+                    yield start, start + ahead
+                if behind and ahead < len(part):
+                    yield low - behind, low
+        if high >= start:
+            start, before = high, kind
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
     """Return (doc_id, findings): an array of (kind, start, end) for each document, empty without any."""
 
