@@ -28,8 +28,9 @@ PIECES = regex.compile(
 )
 #: A space that does not lead into a word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-#: Pieces remembered in a task before the memory starts anew.
+#: Pieces remembered in a task before the memory starts anew. Longer ones are not remembered.
 MAX_REMEMBERED = 300_000
+REMEMBERED_LENGTH = 64
 #: Stand in the working array between pieces, and where a token went into the one before it.
 END, GONE = 2**20 - 1, 2**20 - 2
 
@@ -92,7 +93,11 @@ class Encoder:
         for part, pieces in new.items():
             if part not in known:
                 known[part] = b"".join([known[p] for p in pieces])
-        return [b"".join([known[p] for p in some]) for some in parts]
+        encoded = [b"".join([known[p] for p in some]) for some in parts]
+        for piece in (*new, *fresh):
+            if len(piece) > REMEMBERED_LENGTH:
+                known.pop(piece, None)
+        return encoded
 
     def _parts(self, text: str) -> list[str]:
         """Cut a text before each space that a word follows, where pieces always end; odd spacing is cut piece by piece."""
