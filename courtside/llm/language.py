@@ -12,7 +12,6 @@ The model is fitted on at most ``TEXTS_A_LANGUAGE`` texts of each language; scor
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,9 +34,6 @@ BLOCK_BYTES = 4000
 #: Texts in one matrix.
 TEXTS_AT_ONCE = 128
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages in order, and the weight of each n-gram column for each of them."""
@@ -115,7 +111,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             outputs = np.exp(4 * np.concatenate(parts).astype(np.float64))
             best = outputs.argmax(axis=1)
             score = outputs.max(axis=1) / outputs.sum(axis=1)
-            blank = np.array([_LETTER.search(t) is None for t in texts])
+            blank = np.array([not any(map(str.isalpha, t)) for t in texts])
             return {
                 "doc_id": batch.column("doc_id"),
                 "lang_pred": languages[np.where(blank, len(languages) - 1, best)].tolist(),
