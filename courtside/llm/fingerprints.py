@@ -10,7 +10,7 @@ fingerprint is the sum of these vectors, modulo 2**14 in every lane, with the nu
   two fingerprints estimates how much they share (``likeness``).
 
 The hash is not meant to withstand somebody who looks for collisions on purpose.
-All of it is Spark SQL. A NULL text counts as an empty one, which holds one empty paragraph.
+All of it is Spark SQL. Blank paragraphs do not count, so a NULL or empty text has none.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def fingerprint(text: str) -> Column:
         for seed in range(LANES // 16)
         for shift in (0, 4, 8, 12)
     )
-    paragraphs = "split(coalesce({0}, ''), '{1}')".format(text, PARAGRAPH_END.replace("\\", "\\\\"))
+    paragraphs = "filter(split(coalesce({0}, ''), '{1}'), p -> trim(p) <> '')".format(text, PARAGRAPH_END.replace("\\", "\\\\"))
     # The outer transform binds the hashes to a name, so that they are computed once.
     return F.expr(f"transform(array(transform({paragraphs}, p -> array({hashes}))), hs -> array({sums}, CAST(size(hs) AS LONG)))[0]")
 
