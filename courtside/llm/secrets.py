@@ -29,7 +29,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED = 8
 
-RUN_ON = re.compile(r"[A-Za-z0-9]*")
+#: Letters and digits that run on from a key; one or two, as in ``0x``, tell nothing.
+RUN_ON = re.compile(r"(?:[A-Za-z0-9]{3,})?")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: What a random window reaches, by the characters that it is made of: bits per character, and oddness of its letter
