@@ -37,6 +37,8 @@ SIMILARITY = 80
 FINER = 2
 #: 64-bit numbers in a bit sketch.
 SKETCH_NUMBERS = 8
+#: A list of documents or sets, a few numbers each, is broadcast up to this length; longer ones are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Word hashes remembered by a task before the memory starts anew.
 MAX_REMEMBERED = 200_000
 
@@ -101,6 +103,12 @@ def bit_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
+def _sized(rows: DataFrame) -> DataFrame:
+    """Settle a frame of a few numbers a row, for a broadcast if its count allows one."""
+    settled = rows.checkpoint()
+    return F.broadcast(settled) if settled.count() <= BROADCAST_ROWS else settled
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     number = "monotonically_increasing_id() AS row"
     return docs.selectExpr(number, "CAST(doc_id AS LONG) AS doc_id", "xxhash64(text) AS text_hash", "CAST(text AS BINARY) AS text")
@@ -169,9 +177,9 @@ def candidates(sketched: DataFrame) -> DataFrame:
 
 
 def fine_sketches(docs: DataFrame, sets: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
-    """Return (node, shingles, sketch, bands) for one document of each set: whole shingle sets and finer sketches.
+    """Return (node, shingles, sketch, bands) for the documents named by ``sets``: whole shingle sets and finer sketches.
 
-    ``sets`` names the document to read for each set. ``bands`` holds (keys, spare) for each size band: the keys of all
+    ``bands`` holds (keys, spare) for each size band: the keys of all
     blocks, and how many of them the set can do without.
     """
 
@@ -196,7 +204,7 @@ def fine_sketches(docs: DataFrame, sets: DataFrame, shingle_words: int, similari
     document = ["coalesce(doc_id, -1) AS id", "text_hash"]
     texts = _texts(docs).selectExpr(*document, "text").join(sets.selectExpr(*document, "set_id"), ["id", "text_hash"])
     schema = "node long, shingles array<long>, sketch array<long>, bands array<struct<keys: array<long>, spare: int>>"
-    return map_rows(texts.dropDuplicates(["id", "text_hash"]), start, schema)
+    return map_rows(texts, start, schema)
 
 
 def shared_blocks(fine: DataFrame) -> DataFrame:
@@ -212,7 +220,7 @@ def shared_blocks(fine: DataFrame) -> DataFrame:
         "rank": F.row_number().over(of_set.orderBy(F.desc("n"), "key")),
         "heat": F.sum("n").over(of_set),
     })
-    return ranked.where("rank > spare").select("key", "node", "heat")
+    return ranked.where("rank > spare").select("key", "node", "heat").distinct()
 
 
 def _outlines(fine: DataFrame) -> DataFrame:
@@ -244,10 +252,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similari
     sketched = sketches(docs, shingle_words, similarity).checkpoint()
     first = F.min(F.expr("struct(doc_id IS NULL, doc_id, text_hash)")).alias("first")
     sets = sketched.where("n_shingles > 0").groupBy("set_id").agg(first).select("set_id", "first.doc_id", "first.text_hash")
-    wanted = sets.join(sketched.join(candidates(sketched), "row", "left_semi"), "set_id", "left_semi")
+    wanted = _sized(sets.join(sketched.join(candidates(sketched), "row", "left_semi"), "set_id", "left_semi"))
     fine = fine_sketches(docs, wanted, shingle_words, similarity).checkpoint()
     blocks = shared_blocks(fine).checkpoint()
-    fine = fine.drop("bands").join(blocks.select("node").distinct(), "node", "left_semi").checkpoint()
+    # Repeated rows of a document give their set more than once until here.
+    fine = fine.drop("bands").join(_sized(blocks.select("node").distinct()), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
     centres = blocks.groupBy("key").agg(F.max(F.struct("heat", "node")).alias("top")).select("key", F.col("top.node").alias("b"))
     stars = blocks.join(centres, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
