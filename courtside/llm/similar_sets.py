@@ -264,10 +264,17 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similari
     a, b = outlines.alias("a"), outlines.alias("b")
     near = stars.join(a, F.expr("a = a.node")).join(b, F.expr(f"b = b.node AND {_may_link(similarity)}"))
     links = linked(near.select(stars.a, stars.b), fine, similarity).checkpoint()
-    rest = linked(_pairs_between_groups(blocks, fine, connected_components(links), similarity), fine, similarity)
-    groups = connected_components(links.unionByName(rest))
-
-    named = sets.join(groups, sets.set_id == groups.node, "left").selectExpr("set_id", "coalesce(component, set_id) AS part", "doc_id")
+    groups = connected_components(links).checkpoint()
+    rest = linked(_pairs_between_groups(blocks, fine, groups, similarity), fine, similarity)
+
+    # What these last links join are groups, so only groups take part in the second search for components.
+    of_a, of_b = groups.selectExpr("node AS a", "component AS group_a"), groups.selectExpr("node AS b", "component AS group_b")
+    joined = rest.join(of_a, "a", "left").join(of_b, "b", "left").selectExpr("coalesce(group_a, a) AS a", "coalesce(group_b, b) AS b")
+    wider = connected_components(joined).selectExpr("node AS part", "component AS wider")
+    named = (
+        sets.join(groups, sets.set_id == groups.node, "left").selectExpr("set_id", "coalesce(component, set_id) AS part", "doc_id")
+        .join(wider, "part", "left").selectExpr("set_id", "coalesce(wider, part) AS part", "doc_id")
+    )
     lowest = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     by_set = named.select("set_id", "part").join(lowest, "part").select("set_id", "component_id")
     alone = "if(n_shingles = 0, doc_id, component_id) AS component_id"
