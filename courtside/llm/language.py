@@ -12,6 +12,7 @@ The model is fitted on at most ``TEXTS_A_LANGUAGE`` texts of each language; scor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.text import map_rows
+from courtside.llm.text import broadcast_up_to, map_rows, slices
 
 TEXTS_A_LANGUAGE = 300
-LANDMARKS_A_LANGUAGE = 40
-MAX_LANGUAGES = 200
+#: The list of picked texts is broadcast up to this many rows, about 50 MB.
+BROADCAST_ROWS = 1_000_000
+#: Landmark texts of all languages together.
+LANDMARKS = 200
+#: Tasks that sum up the sample; each sends its sums to the driver.
+SUMMING_TASKS = 16
 RIDGE = 1e-3
 #: n-grams are hashed to this many columns.
 COLUMNS = 1 << 14
@@ -64,36 +69,62 @@ def presence(texts: list[str]) -> np.ndarray:
     return found
 
 
+def _matrix_sums(sample: DataFrame, marks: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray], int]:
+    """Sums over the sample's texts of their likeness to the landmarks: products of all pairs, and plain sums by language.
+
+    Each task returns one row for the products and one for each language, whatever the number of its texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, sums, texts = np.zeros((len(marks), len(marks))), {}, 0
+        for batch in batches:
+            for part in slices(batch):
+                langs, column = part.column("lang").to_pylist(), part.column("text").to_pylist()
+                for at in range(0, len(column), TEXTS_AT_ONCE):
+                    likeness = presence(column[at : at + TEXTS_AT_ONCE]).astype(np.float64) @ marks.T
+                    products += likeness.T @ likeness
+                    texts += len(likeness)
+                    for lang, row in zip(langs[at:], likeness):
+                        sums[lang] = sums.get(lang, 0) + row
+        columns = [[None, *sums], [texts] * (len(sums) + 1), [products.tobytes(), *(s.tobytes() for s in sums.values())]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.binary()))], ["lang", "texts", "sums"])
+
+    products, by_language, texts = np.zeros((len(marks), len(marks))), {}, 0
+    for row in sample.repartition(SUMMING_TASKS, "doc_id").mapInArrow(run, "lang string, texts long, sums binary").toLocalIterator():
+        sums = np.frombuffer(row.sums)
+        if row.lang is None:
+            products += sums.reshape(products.shape)
+            texts += row.texts
+        else:
+            by_language[row.lang] = by_language.get(row.lang, 0) + sums
+    return products, by_language, texts
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Fit on documents (doc_id, text, lang); rows without text or language are left out.
 
-    The texts of a language are picked by a hash of doc_id, the first of them as landmarks.
+    Every language is learned. Its texts are picked by a hash of doc_id; the first ones of all languages in turn are
+    the landmarks. The driver holds the landmarks, and 64 KB of weights for each language.
     """
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
     order = Window.partitionBy("lang").orderBy(F.expr("xxhash64(doc_id)"), "doc_id")
-    ranked = known.select("lang", "doc_id", F.row_number().over(order).alias("place")).where(f"place <= {TEXTS_A_LANGUAGE}")
-    most = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    picked = ranked.join(F.broadcast(most), "lang").select("doc_id", "lang", "place")
+    picked = known.select("lang", "doc_id", F.row_number().over(order).alias("place")).where(f"place <= {TEXTS_A_LANGUAGE}")
+    sample = known.join(broadcast_up_to(BROADCAST_ROWS, picked.checkpoint()), ["doc_id", "lang"]).checkpoint()
+    first = sample.orderBy("place", "lang", "text").limit(LANDMARKS)
 
     def start():
-        def run(batch: pa.RecordBatch) -> dict:
-            rows = presence(batch.column("text").to_pylist()).astype(np.float16)
-            return {"lang": batch.column("lang"), "place": batch.column("place"), "columns": [r.tobytes() for r in rows]}
-
-        return run
+        return lambda batch: {"columns": [r.tobytes() for r in presence(batch.column("text").to_pylist()).astype(np.float16)]}
 
-    sample = known.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "place", "text")
-    rows = map_rows(sample, start, "lang string, place int, columns binary").toPandas().sort_values(["lang", "place", "columns"])
-    languages = sorted(rows["lang"].unique())
-    if not languages:
+    rows = map_rows(first.select("text"), start, "columns binary").collect()
+    if not rows:
         return LanguageModel([UNDETERMINED], np.zeros((COLUMNS, 1), dtype=np.float32))
-    texts = np.stack([np.frombuffer(c, dtype=np.float16) for c in rows["columns"]]).astype(np.float64)
-    marks = texts[(rows["place"] <= LANDMARKS_A_LANGUAGE).to_numpy()]
-    to_marks, among = texts @ marks.T, marks @ marks.T
-    target = np.where(rows["lang"].to_numpy()[:, None] == np.array(languages, dtype=object), 1.0, -1.0)
-    ridge = to_marks.T @ to_marks + RIDGE * len(texts) * among + 1e-8 * len(texts) * np.eye(len(marks))
-    coefficients = np.linalg.solve(ridge, to_marks.T @ target)
-    return LanguageModel(languages, (marks.T @ coefficients).astype(np.float32))
+    marks = np.stack([np.frombuffer(r.columns, dtype=np.float16) for r in rows]).astype(np.float64)
+    products, sums, texts = _matrix_sums(sample, marks)
+    languages = sorted(sums)
+    # A text's target is 1 for its own language and -1 for all others.
+    target = 2 * np.stack([sums[lang] for lang in languages], axis=1) - sum(sums.values())[:, None]
+    ridge = products + RIDGE * texts * (marks @ marks.T) + 1e-8 * texts * np.eye(len(marks))
+    return LanguageModel(languages, (marks.T @ np.linalg.solve(ridge, target)).astype(np.float32))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

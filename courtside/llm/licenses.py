@@ -1,7 +1,7 @@
 """License scans: which license notices a text holds, and where.
 
 ``license_scan`` finds fixed phrases by their words, and recognises notices that were edited: it looks up
-every license word of a text in an index of the notice templates, takes from every hit the place
+the rarest words of each notice template in a text, takes from every hit the place
 where the notice would start, and keeps the starts where enough telling words stand in their places and the
 notice's key phrase does too. All of it is Spark SQL; a NULL text counts as empty.
 
@@ -10,6 +10,8 @@ A word is a run of letters, digits and characters beyond ASCII; case does not ma
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ TEMPLATES = (
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc0", "dedicated to the public domain under cc0 1 0 universal", "public domain"),
+    ("agpl", "licensed under the gnu affero general public license version 3", "affero general public license"),
+    ("epl", "made available under the terms of the eclipse public license 2 0", "eclipse public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "hereby granted"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("boost", "distributed under the boost software license version 1 0", "boost software license"),
 )
 #: Words of the templates that say nothing about licenses.
 PLAIN_WORDS = "the a to of is in and or with this any are use under by free 0 1 2 3 4 v person charge copy source forms".split()
@@ -78,6 +85,20 @@ def _index() -> dict[str, list[tuple[int, int]]]:
     return index
 
 
+def _rarest(index: dict[str, list[tuple[int, int]]]) -> dict[str, list[tuple[int, int]]]:
+    """The postings to look up: of each template, the words that the fewest templates hold.
+
+    A match may lack a share of 1 - MIN_AGREEMENT of a template's words, so one word more than that finds every match.
+    """
+    kept: dict[str, list[tuple[int, int]]] = {}
+    for number in range(len(TEMPLATES)):
+        places = [(len({n for n, _ in hits}), word, offset) for word, hits in index.items() for n, offset in hits if n == number]
+        needed = math.ceil(MIN_AGREEMENT * len(places) - 1e-9)
+        for _, word, offset in sorted(places)[: len(places) - needed + 1]:
+            kept.setdefault(word, []).append((number, offset))
+    return kept
+
+
 def license_scan(docs: DataFrame) -> DataFrame:
     """Add n_words, places and matches to the documents.
 
@@ -87,10 +108,11 @@ def license_scan(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_words", "places", "matches")
     index = _index()
+    rarest = _rarest(index)
     opening = _array(dict.fromkeys(phrase.split()[0] for phrase in PHRASES))
     label = " ".join(f"WHEN {_stands(phrase.split(), 's')} THEN '{name}'" for phrase, name in PHRASES.items())
     postings = ", ".join(
-        f"'{word}', array(" + ", ".join(f"{number * 2**40 - offset}L" for number, offset in index[word]) + ")" for word in index
+        f"'{word}', array(" + ", ".join(f"{number * 2**40 - offset}L" for number, offset in places) + ")" for word, places in rarest.items()
     )
     score, mandatory, names = [], [], []
     for number, (name, text, phrase) in enumerate(TEMPLATES):
@@ -109,7 +131,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
         f"filter(transform(starts, s -> struct(s AS start, CASE {label} END AS label)), x -> x.label IS NOT NULL)",
     )
     # A posting and a hit give the template's number and the place where its text would start, as one number.
-    listed = ", ".join(f"'{word}'" for word in index)
+    listed = ", ".join(f"'{word}'" for word in rarest)
     votes = f"""array_distinct(flatten(transform(filter(transform(words, (w, i) -> struct(w, i)), x -> x.w IN ({listed})),
         x -> transform(map({postings})[x.w], p -> p + x.i + {MARGIN}))))"""
     cases = f"transform({votes}, v -> struct(CAST(v div {2**40} AS INT) AS template, CAST(v % {2**40} AS INT) - {MARGIN} AS start))"
