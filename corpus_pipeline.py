@@ -33,8 +33,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    measured = quality.text_measures(docs.select("text", "lang", F.struct("*").alias("row")))
-    references = quality.language_references(measured).checkpoint()
+    words = quality.common_words(docs)
+    references = quality.language_references(quality.text_histograms(docs, words))
+    measured = quality.text_measures(docs.select("text", "lang", F.struct("*").alias("row")), words)
     # Spark would split a plain condition, and count each text once more to filter before the join.
     return quality.judge(measured, references).where("coalesce(kept, false)").select("row.*")
 
