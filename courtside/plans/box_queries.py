@@ -13,7 +13,7 @@ from courtside import schemas
 from courtside.functions import boxscore as bx
 from courtside.functions.names import split_player_name as split_name
 from courtside.functions.numeric import div, r2, sum0
-from courtside.operators import games, metrics, power, quality, seasons
+from courtside.operators import games, metrics, power, quality, seasons, similar
 from courtside.operators.lines import player_game_totals as _player_game_totals
 from courtside.operators.lines import player_lines
 from courtside.plans.advanced import ADVANCED_COLUMNS, GameFrames
@@ -310,6 +310,11 @@ def season_leaders(spark: SparkSession, root: str) -> DataFrame:
     return seasons.season_leaders(seasons.season_totals(player_lines(_box(spark, root))))
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The five players with the most similar per-minute production, for each player of a season."""
+    return similar.similar_players(similar.production_profiles(season_totals_from_box_scores(spark, root)))
+
+
 def double_double_counts(spark: SparkSession, root: str) -> DataFrame:
     """Double- and triple-doubles per player, season and phase."""
     return seasons.double_double_counts(player_lines(_box(spark, root)))
