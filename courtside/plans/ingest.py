@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside import schemas
@@ -190,6 +190,13 @@ def latest_cumulative_files(reports: DataFrame) -> DataFrame:
     return reports.join(latest.select("file_id"), "file_id", "left_semi")
 
 
+def cumulative_file_periods(reports: DataFrame) -> DataFrame:
+    """(file_id, landed_at, replaced_at) of all cumulative files: a feed's totals are those of a file until its next one lands."""
+    following = F.lead("landed_at").over(Window.partitionBy("feed").orderBy("landed_at", "file_id"))
+    files = reports.filter(c("report_kind") == rp.CUMULATIVE)
+    return files.select("file_id", "landed_at", following.alias("replaced_at"))
+
+
 def cumulative_lines(reports: DataFrame) -> DataFrame:
     keep = ("file_id", "feed", "report_kind")
     return rp.report_lines(reports.filter(c("report_kind") == rp.CUMULATIVE), keep)
@@ -234,7 +241,7 @@ def snapshot_rows(reports: DataFrame, roster: DataFrame) -> tuple[DataFrame, Dat
     })
     cols = SNAPSHOT_COLUMNS + ["file_id", "page_no", "line_no"]
     both = reg.select(*cols).unionByName(po.select(*cols))
-    firsts = first_per_key(both, SNAPSHOT_KEY, [c("page_no"), c("line_no")])
+    firsts = first_per_key(both, ["file_id", *SNAPSHOT_KEY], [c("page_no"), c("line_no")])
     rejected = reg_rej.select(
         "file_id", "page_no", "line_no", F.lit("cumulative_regular").alias("layout"), "line",
         c("reject_reason").alias("reason"),
