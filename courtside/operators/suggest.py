@@ -37,16 +37,19 @@ def feed_name(full_name: str) -> Column:
 
 
 def _with_removals(names: DataFrame) -> DataFrame:
-    """(name, left_over): each name after every removal of up to two letters."""
+    """(name, left_over): each name with the hash of what is left after every removal of up to two letters."""
     once = "transform(sequence(1, length({0})), i -> concat(left({0}, i - 1), substring({0}, i + 1)))"
     one = names.selectExpr("name", f"if(name = '', array(''), array_append({once.format('name')}, name)) AS shorter")
     two = f"array_distinct(flatten(transform(shorter, n -> if(n = '', array(''), array_append({once.format('n')}, n)))))"
-    return one.selectExpr("name", f"explode({two}) AS left_over")
+    return one.selectExpr("name", f"explode({two}) AS left_over").withColumn("left_over", F.xxhash64("left_over"))
 
 
 def close_names(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Return (name, other, distance) for plain names within two edits of each other, from two frames of distinct ``name``s."""
-    left = _with_removals(names)
+    """Return (name, other, distance) for plain names within two edits of each other, from two frames of distinct ``name``s.
+
+    A name has hundreds of removals, which Spark's size estimate leaves out: without the hint it would broadcast them all.
+    """
+    left = _with_removals(names).hint("merge")
     right = _with_removals(others).withColumnRenamed("name", "other")
     met = left.join(right, "left_over").select("name", "other").distinct()
     return met.withColumn("distance", F.expr(f"levenshtein(name, other, {MAX_EDITS})")).where("distance >= 0")

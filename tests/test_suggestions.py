@@ -7,6 +7,7 @@ import random
 
 from courtside import schemas
 from courtside.operators import suggest
+from tests.test_plans import plan_text
 
 
 def edits(a, b):
@@ -45,3 +46,9 @@ def test_suggestions(spark):
         "Featherstonehaugh, Barthol": (1, 7, "Bartholomew Featherstonehaugh", True, 1, 1),
         "Nobody, Such": (5, None, None, None, None, 0),
     }
+
+
+def test_removals_are_not_broadcast(spark):
+    names = spark.createDataFrame([("smith, ann",), ("smith, anne",)], "name string")
+    plan = plan_text(suggest.close_names(names, names))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
