@@ -71,3 +71,8 @@ def test_date_ranges_reach_the_box_score_scan(spark, small_dir):
     for query in (api_queries.served_request_sizes, report_queries.reconcile_season_totals):
         scans = [s for s in plan_text(query(spark, small_dir)).split("FileScan")[1:] if "box_scores.parquet" in s]
         assert scans and all("GreaterThanOrEqual(game_date" in s for s in scans)
+
+
+def test_requests_are_counted_before_their_keys_are_looked_up(spark, small_dir):
+    # A key that sends a tenth of all requests would otherwise fill one task of the lookup.
+    assert "partial_count" in plan_text(api_queries.api_usage_daily(spark, small_dir)).partition("HashJoin")[2]
