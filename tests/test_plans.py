@@ -77,3 +77,8 @@ def test_requests_are_counted_before_their_keys_are_looked_up(spark, small_dir):
     # A key that sends a tenth of all requests would otherwise fill one task of the lookup.
     assert "partial_count" in plan_text(api_queries.api_usage_daily(spark, small_dir)).partition("HashJoin")[2]
     assert "partial_count" in plan_text(api_queries.invalid_key_sources(spark, small_dir)).partition("HashJoin")[2]
+
+
+def test_sessions_order_slots_not_requests(spark, small_dir):
+    # What the windows sort was summed up before.
+    assert "partial_min" in plan_text(api_queries.api_sessions(spark, small_dir)).rpartition("Window")[2]
