@@ -93,13 +93,12 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> N
     a small file in every partition; adaptive execution splits a partition
     value that is too large and merges small ones.
     """
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    _overwrite_partitions(rows.hint("rebalance", *partition_by), path, partition_by)
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrite the partitions present in ``rows``, written as the rows are spread over tasks."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def update_by_key(
@@ -129,9 +128,10 @@ def update_by_key(
     key = key_names
     upd = keyed_updates.select(*key, *[F.col(c).alias(f"_u_{c}") for c in columns]).withColumn(
         "_u_hit", F.lit(True)
-    )
+    ).checkpoint()  # read twice below
     touched = target.join(upd.select(*key), key, "left_semi").select(*partition_by).distinct()
-    affected = target.join(touched, partition_by, "left_semi")
+    # A list of partitions is short, like the table's list of folders; the rows beside it need no shuffle.
+    affected = target.join(F.broadcast(touched), partition_by, "left_semi")
     merged = affected.join(upd, key, "left").select(
         *[
             F.when(F.col("_u_hit"), F.col(f"_u_{f.name}")).otherwise(F.col(f.name)).alias(f.name)
@@ -147,7 +147,6 @@ def update_by_key(
     # A declared schema also reads a staging copy without any row.
     staged = spark.read.schema(StructType([*schema.fields, StructField("_u_hit", BooleanType())])).parquet(staging)
     n = staged.filter(F.col("_u_hit")).count()
-    replace_partitions(
-        staged.drop("_u_hit").select(*[f.name for f in schema.fields]), path, partition_by
-    )
+    # The staging copy is already clustered by partition, so its rows need no further shuffle.
+    _overwrite_partitions(staged.select(*[f.name for f in schema.fields]), path, partition_by)
     return n
