@@ -94,6 +94,8 @@ def rows_of_same_dates(stored: DataFrame, lines: DataFrame) -> DataFrame:
 class LoadCounts:
     rows_before: int
     rows_after: int
+    #: The load's good lines, new or already stored.
+    lines: DataFrame | None = None
 
     @property
     def added(self) -> int:
@@ -138,7 +140,7 @@ def ingest_nightly(
     new = as_box_rows(new, F.monotonically_increasing_id() + highest + 1).checkpoint()
     if new.limit(1).count():
         box.append(new)
-    return LoadCounts(before, box.read().count())
+    return LoadCounts(before, box.read().count(), kept)
 
 
 def stored_box_output(box: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def load_batch(batch: DataFrame, batch_id: int, roster: DataFrame, box: AppendOn
     tag = f"batch_id={batch_id}"
     nightly = files.filter(c("report_kind") == rp.NIGHTLY)
     if nightly.limit(1).count():
-        ingest.ingest_nightly(
+        load = ingest.ingest_nightly(
             nightly, roster, box,
             ingest.NightlyOutputs(
                 rejects=f"{paths.rejects}/{tag}", unmatched=f"{paths.unmatched}/{tag}"
@@ -58,8 +58,7 @@ def load_batch(batch: DataFrame, batch_id: int, roster: DataFrame, box: AppendOn
         if paths.advanced is not None:
             # Every date the batch's good lines touch, new or already stored,
             # so a replayed batch still refreshes its dates.
-            good = ingest.parsed_nightly_lines(nightly).filter(c("reject_reason").isNull())
-            ingest.write_advanced_stats(ingest.rows_of_same_dates(box.read(), good), paths.advanced)
+            ingest.write_advanced_stats(ingest.rows_of_same_dates(box.read(), load.lines), paths.advanced)
     cumulative = files.filter(c("report_kind") == rp.CUMULATIVE)
     if cumulative.limit(1).count():
         ingest.ingest_cumulative(
