@@ -44,8 +44,11 @@ def report_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
 
 def load_batch(batch: DataFrame, batch_id: int, roster: DataFrame, box: AppendOnlyTable,
                paths: IncrementalPaths) -> None:
-    """Apply one micro-batch of landed report files."""
-    files = batch.checkpoint()
+    """Apply one micro-batch of landed report files.
+
+    The reports are spread over all tasks first: however few files they landed in, no task parses a whole batch.
+    """
+    files = batch.repartition("file_id").checkpoint()
     tag = f"batch_id={batch_id}"
     nightly = files.filter(c("report_kind") == rp.NIGHTLY)
     if nightly.limit(1).count():
